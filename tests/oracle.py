@@ -32,6 +32,8 @@ def _norm(v):
     if isinstance(v, bool):
         return int(v)
     import datetime as dt
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
