@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope.functions.exprs import digamma_int, digamma_value
+from ridescope.session import checkpoint_dir
 
 
 def target_correlation(df: DataFrame, features, target: str) -> DataFrame:
@@ -110,6 +111,10 @@ def mutual_information(counts: DataFrame, k: int = 3, buckets: int = 64) -> Data
     Returns ``(feature, mi, rank)``; rank 1 is the highest MI, ties by feature name.
     """
     spark = counts.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    # The per-value counts feed several branches; a reliable checkpoint computes them once.
+    counts = counts.checkpoint()
     class_n = counts.groupBy("feature", "y").agg(F.sum("cnt").alias("n_c"))
     counts = counts.join(class_n.where(F.col("n_c") >= 2).select("feature", "y"), ["feature", "y"])
     class_n = class_n.where(F.col("n_c") >= 2).withColumn("k_c", F.least(F.lit(k), F.col("n_c") - 1))
@@ -122,7 +127,7 @@ def mutual_information(counts: DataFrame, k: int = 3, buckets: int = 64) -> Data
     dc = counts.join(F.broadcast(bounds), "feature").withColumn("_bucket", _bucket(F.col("x"), F.col("_bounds")))
     dc = _position_in_bucket(dc, ["feature", "y"], "x")
     w_in = Window.partitionBy("feature", "y", "_bucket").orderBy("x")
-    dc = dc.withColumn("pos", F.col("_off") + F.row_number().over(w_in)).select("feature", "y", "x", "cnt", "pos")
+    dc = dc.withColumn("pos", F.col("_off") + F.row_number().over(w_in)).select("feature", "y", "x", "cnt", "pos").checkpoint()
 
     # The k nearest distinct values on each side, by equi-join on position.
     offs = F.array(*[F.lit(d) for d in list(range(-k, 0)) + list(range(1, k + 1))])
@@ -141,7 +146,7 @@ def mutual_information(counts: DataFrame, k: int = 3, buckets: int = 64) -> Data
     left = F.filter("nbrs", lambda s: (s["nx"] < F.col("x")) & (s["dist"] == F.col("r")))
     pts = (pts.withColumn("hi", F.when(F.size(right) > 0, right[0]["nx"]).otherwise(F.col("x") + F.col("r")))
               .withColumn("lo", F.when(F.size(left) > 0, left[0]["nx"]).otherwise(F.col("x") - F.col("r")))
-              .select("feature", "y", "x", "cnt", "r", "lo", "hi"))
+              .select("feature", "y", "x", "cnt", "r", "lo", "hi")).checkpoint()
 
     # m: points strictly inside (lo, hi), from running counts with probes sorted among the points.
     pv = points.select("feature", F.col("x").alias("v"), F.lit(1).alias("t"), F.col("n_x").alias("w"),
