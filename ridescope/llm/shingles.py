@@ -43,14 +43,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _block_words(block: np.ndarray) -> np.ndarray:
-    """Hashes of the words of a block: the byte values as digits of a number in base _STEP, modulo 2^64."""
-    word = np.concatenate(([False], ~_IS_SPACE[block], [False]))
-    edges = np.flatnonzero(word[1:] != word[:-1])
+def byte_run_hashes(block: np.ndarray, inside: np.ndarray, prefixes: tuple[int, ...] = ()) -> list[np.ndarray]:
+    """Hashes of the runs of bytes that `inside` allows, and of their first bytes where they are longer.
+
+    A run is read as a number with the byte values as digits in base _STEP, modulo 2^64. Running sums
+    give all runs of the block, and all their beginnings, at once.
+    """
+    within = np.concatenate(([False], inside[block], [False]))
+    edges = np.flatnonzero(within[1:] != within[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(block) + 1, _U)
     np.cumsum(_VALUES[block] * _UP[:len(block)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _DOWN[starts])
+    found = [mix((sums[ends] - sums[starts]) * _DOWN[starts])]
+    for size in prefixes:
+        longer = starts[ends - starts > size]
+        found.append(mix((sums[longer + size] - sums[longer]) * _DOWN[longer] + _U(size)))
+    return found
+
+
+def _block_words(block: np.ndarray) -> np.ndarray:
+    return byte_run_hashes(block, ~_IS_SPACE)[0]
 
 
 def word_hashes(text: str | None) -> np.ndarray:
