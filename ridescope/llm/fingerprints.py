@@ -26,6 +26,16 @@ BIN_BITS, KEPT_BITS, WORDS = 9, 4, 5
 BINS = 1 << BIN_BITS
 
 
+def _borrowed(attempts: range) -> np.ndarray:
+    """The bins that each bin tries to borrow from, one column an attempt."""
+    tries = np.arange(attempts.start, attempts.stop, dtype=np.uint64)
+    return (mix((np.arange(BINS, dtype=np.uint64)[:, None] << np.uint64(32)) + tries + np.uint64(1)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+#: Enough attempts for nearly all texts, looked at a few at a time.
+_TRIES = [_borrowed(range(at, at + 16)) for at in range(0, 512, 16)]
+
+
 def fingerprint(text: str | None, words: int = WORDS) -> np.ndarray:
     """The lowest bits of each bin, one number a bin; empty for a text without words."""
     found = shingle_set(text, words)
@@ -35,15 +45,14 @@ def fingerprint(text: str | None, words: int = WORDS) -> np.ndarray:
     first = np.flatnonzero(np.concatenate(([True], bins[1:] != bins[:-1])))
     source = np.full(BINS, -1)
     source[bins[first]] = first
-    empty, attempt = np.flatnonzero(source < 0), 0
     filled = source >= 0
+    empty, turn = np.flatnonzero(~filled), 0
     while len(empty):
-        tries = np.arange(attempt, attempt + 64, dtype=np.uint64)
-        targets = (mix((empty.astype(np.uint64)[:, None] << np.uint64(32)) + tries + np.uint64(1)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
-        hits = filled[targets]
+        own = (_TRIES[turn] if turn < len(_TRIES) else _borrowed(range(16 * turn, 16 * turn + 16)))[empty]
+        hits = filled[own]
         done = hits.any(axis=1)
-        source[empty[done]] = source[targets[done, hits[done].argmax(axis=1)]]
-        empty, attempt = empty[~done], attempt + 64
+        source[empty[done]] = source[own[done, hits[done].argmax(axis=1)]]
+        empty, turn = empty[~done], turn + 1
     return (mix(found[source]) & np.uint64((1 << KEPT_BITS) - 1)).astype(np.uint8)
 
 

@@ -103,4 +103,5 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The sorted distinct shingle hashes of a text."""
-    return np.unique(shingle_hashes(word_hashes(text), size))
+    found = np.sort(shingle_hashes(word_hashes(text), size))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
