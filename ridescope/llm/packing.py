@@ -22,6 +22,8 @@ from ridescope.llm.tokens import part_tokenizer
 
 #: Lengths are planned in steps of so many tokens; a planned document wastes less than one step.
 STEP = 8
+#: A planned sequence holds one length at most so many times.
+MOST_REPEATS = 8
 #: Cut documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
 MOST_BROADCAST = 100_000
 
@@ -37,37 +39,40 @@ def combinations(size: int) -> tuple[np.ndarray, np.ndarray]:
     once = (a <= b) & (b <= c)
     lengths, repeats = [np.stack([a[once], b[once], c[once]], axis=1)], [np.ones((int(once.sum()), 3), int)]
     for length in range(1, size // 3 + 1):
-        times = np.arange(3, size // length + 1)
+        times = np.arange(3, min(size // length, MOST_REPEATS) + 1)
         lengths.append(np.stack([np.full(len(times), length), size - times * length, np.zeros(len(times), int)], axis=1))
         repeats.append(np.stack([times, np.ones(len(times), int), np.ones(len(times), int)], axis=1))
     lengths, repeats = np.concatenate(lengths), np.concatenate(repeats)
     return lengths, np.where(lengths > 0, repeats, 0)
 
 
-def plan(histogram: np.ndarray, rounds: int = 1000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def plan(histogram: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lengths, repeats and counts of the combinations to pack, for `histogram[length]` documents.
 
-    Accelerated projected gradient descent on the squared error. No length is used more often than it
-    occurs.
+    Accelerated projected gradient descent on the squared error, with columns scaled to length 1. No
+    length is used more often than it occurs.
     """
     lengths, repeats = combinations(len(histogram) - 1)
+    scale = np.sqrt((repeats ** 2).sum(axis=1))
+    columns = repeats / scale[:, None]
     wanted = histogram.astype(float)
     wanted[0] = 0
 
     def used(counts):
-        return np.bincount(lengths.ravel(), (repeats * counts[:, None]).ravel(), len(histogram))
+        return np.bincount(lengths.ravel(), (columns * counts[:, None]).ravel(), len(histogram))
 
     direction = np.ones(len(lengths))
     for _ in range(30):
-        direction = (repeats * used(direction)[lengths]).sum(axis=1)
+        direction = (columns * used(direction)[lengths]).sum(axis=1)
         bound = np.linalg.norm(direction)
         direction /= bound
     counts = ahead = np.zeros(len(lengths))
     for turn in range(rounds):
         gap = used(ahead) - wanted
         gap[0] = 0
-        after = np.maximum(0, ahead - (repeats * gap[lengths]).sum(axis=1) / (1.1 * bound))
+        after = np.maximum(0, ahead - (columns * gap[lengths]).sum(axis=1) / (1.1 * bound))
         ahead, counts = after + turn / (turn + 3) * (after - counts), after
+    counts = counts / scale
     left, chosen = histogram.astype(np.int64).copy(), np.zeros(len(counts), np.int64)
     for j in np.argsort(-counts, kind="stable"):
         if counts[j] < 1:
