@@ -52,27 +52,38 @@ class PartTokenizer:
     def _whole(self, parts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def _learn(self) -> None:
-        """Encode the parts that are new."""
-        fresh = list(islice(reversed(self.places), len(self.places) - self.known))[::-1]
-        found: list[np.ndarray | None] = [None] * len(fresh)
-        plain = [i for i, part in enumerate(fresh) if _PLAIN.fullmatch(part)]
+    def split(self, text: str) -> list[str]:
+        """The parts of a text that can be encoded one by one."""
+        return text.replace("\n", " ").split(" ")
+
+    def encode_parts(self, parts: list[str]) -> list[np.ndarray]:
+        """The ids of each part."""
+        found: list[np.ndarray | None] = [None] * len(parts)
+        plain = [i for i, part in enumerate(parts) if _PLAIN.fullmatch(part)]
         groups = [plain[at:at + _TOGETHER] for at in range(0, len(plain), _TOGETHER)]
-        for group, ids in zip(groups, self._whole([" ".join(fresh[i] for i in group) for group in groups])):
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
+        for group, ids in zip(groups, self._whole([" ".join(parts[i] for i in group) for group in groups])):
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             if len(ends) == len(group):
-                for i, part in zip(group, np.split(ids, ends[:-1])):
-                    found[i] = part
+                for i, start, end in zip(group, [0, *ends], ends):
+                    found[i] = ids[start:end]
         rest = [i for i, part in enumerate(found) if part is None]
-        for i, part in zip(rest, self._whole([fresh[i] for i in rest])):
+        for i, part in zip(rest, self._whole([parts[i] for i in rest])):
             found[i] = part
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return found
+
+    def _learn(self) -> None:
+        """Encode the parts that are new."""
+        found = self.encode_parts(list(islice(reversed(self.places), len(self.places) - self.known))[::-1])
         self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         self.known = len(self.places)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as 32-bit numbers."""
+        return (ids for ids, _ in self._encode(texts))
+
+    def _encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text, and the places of its parts."""
         at = 0
         while at < len(texts):
             end, size = at, 0
@@ -82,22 +93,21 @@ class PartTokenizer:
             yield from self._encode_some(texts[at:end])
             at = end
 
-    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode_some(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if len(self.places) > MOST_PARTS:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self.split(text) for text in texts]
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         if len(self.places) > self.known:
             self._learn()
-        found, at = [], 0
+        at = 0
         for parts in split:
             own = places[at:at + len(parts)]
             starts = self.starts[own]
             lengths = self.starts[own + 1] - starts
             after = np.cumsum(lengths)
-            found.append(self.ids[np.repeat(starts - after + lengths, lengths) + np.arange(after[-1])])
+            yield self.ids[np.repeat(starts - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)], own
             at += len(parts)
-        return found
 
 
 @lru_cache(1)
