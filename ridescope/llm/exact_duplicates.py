@@ -28,8 +28,12 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def _named(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows with `columns` replaced by an integer name: equal values, equal names, in sorted order."""
-    distinct = rows.select(*columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
+    """The rows with `columns` replaced by an integer name: equal values, equal names, in sorted order.
+
+    The order is by hash, then by value, so that the ranges are even and their borders are short.
+    """
+    hashed = rows.select(*columns).distinct().withColumn("hash", F.xxhash64(*columns))
+    distinct = hashed.repartitionByRange("hash").sortWithinPartitions("hash", *columns).drop("hash")
     names = distinct.withColumn("name", F.monotonically_increasing_id()).checkpoint()
     return rows.join(names, columns).drop(*columns)
 
@@ -57,7 +61,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     longest = candidates.agg(F.max("blocks")).first()[0] or 0
 
     texts = rows.select(*KEY, "text").join(candidates.select(*KEY), KEY, "left_semi")
-    named = _named(_blocks(texts).select(*KEY, "place", "block"), ["block"])
+    named = _named(_blocks(texts).select(*KEY, "place", "block").checkpoint(), ["block"])
     while longest > 1:
         pairs = named.groupBy(*KEY, F.floor(F.col("place") / 2).cast("int").alias("place")).agg(
             F.max(F.when(F.col("place") % 2 == 0, F.col("name"))).alias("first"),
