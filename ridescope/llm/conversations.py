@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.llm.common import map_batches, only, prepare
+from ridescope.session import cut_lineage
 
 #: How a turn is written; each conversation is one text.
 TURN = "<|{role}|>\n{text}<|end|>\n"
@@ -46,7 +47,7 @@ def formatted_conversations(turns: DataFrame, template: str = TURN) -> DataFrame
         return {"conv_id": batch["conv_id"], "turns": pa.array(sizes, pa.int64()), "prefixes": pa.array(prefixes, pa.list_(pa.binary())),
                 "text": pa.array(texts, pa.string())}
 
-    hashed = map_batches(logs, work, "conv_id bigint, turns bigint, prefixes array<binary>, text string").checkpoint()
+    hashed = cut_lineage(map_batches(logs, work, "conv_id bigint, turns bigint, prefixes array<binary>, text string"))
     whole = (hashed.groupBy(F.element_at("prefixes", -1).alias("whole")).agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies")))
     inner = hashed.select(F.explode(F.slice("prefixes", F.lit(1), F.size("prefixes") - 1)).alias("whole")).distinct()
     kept = whole.join(inner, "whole", "left_anti").select("conv_id", "copies")

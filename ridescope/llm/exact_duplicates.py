@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.llm.common import documents, only
+from ridescope.session import cut_lineage
 
 #: Bytes of UTF-8 in a block. Most texts have one or two.
 BLOCK_BYTES = 4096
@@ -34,7 +35,7 @@ def _named(rows: DataFrame, columns: list[str]) -> DataFrame:
     """
     hashed = rows.select(*columns).distinct().withColumn("hash", F.xxhash64(*columns))
     distinct = hashed.repartitionByRange("hash").sortWithinPartitions("hash", *columns).drop("hash")
-    names = distinct.withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    names = cut_lineage(distinct.withColumn("name", F.monotonically_increasing_id()))
     return rows.join(names, columns).drop(*columns)
 
 
@@ -54,24 +55,24 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = (only(docs, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
             .select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("id_key"),
                     F.col("doc_id").isNull().alias("no_id"), F.xxhash64("text").alias("text_key")))
-    hashed = _blocks(rows).select(*KEY, "blocks", F.xxhash64("block", "place").alias("block_key")).checkpoint()
-    repeated = hashed.groupBy("block_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("block_key").checkpoint()
-    candidates = (hashed.join(repeated, "block_key").groupBy(*KEY, "blocks").agg(F.count(F.lit(1)).alias("n"))
-                  .where("n % blocks = 0").select(*KEY, (F.col("n") / F.col("blocks")).cast("bigint").alias("copies"), "blocks").checkpoint())
+    hashed = cut_lineage(_blocks(rows).select(*KEY, "blocks", F.xxhash64("block", "place").alias("block_key")))
+    repeated = cut_lineage(hashed.groupBy("block_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("block_key"))
+    candidates = (cut_lineage(hashed.join(repeated, "block_key").groupBy(*KEY, "blocks").agg(F.count(F.lit(1)).alias("n"))
+                  .where("n % blocks = 0").select(*KEY, (F.col("n") / F.col("blocks")).cast("bigint").alias("copies"), "blocks")))
     longest = candidates.agg(F.max("blocks")).first()[0] or 0
 
     texts = rows.select(*KEY, "text").join(candidates.select(*KEY), KEY, "left_semi")
-    named = _named(_blocks(texts).select(*KEY, "place", "block").checkpoint(), ["block"])
+    named = _named(cut_lineage(_blocks(texts).select(*KEY, "place", "block")), ["block"])
     while longest > 1:
         pairs = named.groupBy(*KEY, F.floor(F.col("place") / 2).cast("int").alias("place")).agg(
             F.max(F.when(F.col("place") % 2 == 0, F.col("name"))).alias("first"),
             F.coalesce(F.max(F.when(F.col("place") % 2 == 1, F.col("name"))), F.lit(-1)).alias("second"))
-        named = _named(pairs.checkpoint(), ["first", "second"])
+        named = _named(cut_lineage(pairs), ["first", "second"])
         longest = (longest + 1) // 2
-    named = named.select(*KEY, "name").distinct().join(candidates, KEY).checkpoint()
+    named = cut_lineage(named.select(*KEY, "name").distinct().join(candidates, KEY))
 
     sizes = named.groupBy("name").agg(F.max(F.when(~F.col("no_id"), F.col("id_key"))).alias("keep_id"), F.sum("copies").alias("group_size"))
-    decided = named.select(*KEY, "name").join(sizes.checkpoint(), "name").select(*KEY, "keep_id", "group_size")
+    decided = named.select(*KEY, "name").join(cut_lineage(sizes), "name").select(*KEY, "keep_id", "group_size")
     return (rows.select("doc_id", *KEY, F.sha2("text", 256).alias("text_sha256")).join(decided, KEY, "left")
             .select("doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"), "text_sha256")

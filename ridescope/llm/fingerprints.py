@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridescope.llm.common import documents, map_batches, only
 from ridescope.llm.shingles import mix, shingle_set
+from ridescope.session import cut_lineage
 
 #: 512 bins of 4 bits: 256 bytes a document, and a standard error of at most 0.024.
 BIN_BITS, KEPT_BITS, WORDS = 9, 4, 5
@@ -126,7 +127,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         if before:
             yield edge(before[0], 2, before[1])
 
-    inner = ordered.mapInArrow(run, f"doc_id bigint, {_RESULT}, range int, edge int, edge_text string").checkpoint()
+    inner = cut_lineage(ordered.mapInArrow(run, f"doc_id bigint, {_RESULT}, range int, edge int, edge_text string"))
     edges = inner.where("edge is not null").select("doc_id", "range", "edge", "edge_text")
     in_order = Window.orderBy("range", "edge")
     last = F.last("edge_text").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

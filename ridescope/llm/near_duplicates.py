@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from ridescope.functions.graph import connected_components
 from ridescope.llm.common import documents, map_batches, only
 from ridescope.llm.shingles import mix, shingle_set
+from ridescope.session import cut_lineage
 
 #: 40 bands of 8 values, from 160 permutations. A pair of similarity 0.85 shares no band with a
 #: chance of 3 in a million, one of 0.8 with a chance of 6 in 10,000.
 BANDS, ROWS = 40, 8
 
+#: Buckets of up to this size have all their pairs looked at, at most half as many for each member.
+SMALL_BUCKET = 16
+#: Documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
+MOST_BROADCAST = 200_000
+
 _random = np.random.Generator(np.random.PCG64(7))
 _MASKS = _random.integers(0, 1 << 32, (BANDS * ROWS // 2, 1), dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, (BANDS * ROWS // 2, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -76,17 +82,19 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole texts are similar enough."""
-    left = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    right = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    texts = pairs.join(left, "b").join(right, "a")
+    """The pairs whose whole texts are similar enough. Only texts that are in a pair are shuffled."""
+    pairs = cut_lineage(pairs)
+    wanted = cut_lineage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "doc_id", "left_semi")
+    left = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    right = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
 
     def work(batch: pa.RecordBatch) -> dict:
         sets = lru_cache(64)(lambda text: shingle_set(text, words))
         keep = pa.array([similar(sets(a), sets(b), percent) for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist())], pa.bool_())
         return {"a": batch["a"].filter(keep), "b": batch["b"].filter(keep)}
 
-    return map_batches(texts.select("a", "b", "text_a", "text_b"), work, "a bigint, b bigint")
+    return cut_lineage(map_batches(pairs.join(left, "b").join(right, "a").select("a", "b", "text_a", "text_b"), work, "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -96,43 +104,47 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     `words` words), component_id (the smallest doc_id reachable over links) and kept (doc_id is that
     smallest one).
 
-    Documents with equal shingle sets are one node from the start. Each round compares the members
-    of every bucket (documents that agree on a band) with one of them, and joins what it confirms;
-    later rounds take other members to compare with, in buckets that still hold several groups,
-    until a round links nothing more. So the pairs looked at grow with the number of documents, not
-    with the square of a group.
+    Documents with equal shingle sets are one node from the start. First, the members of every bucket
+    (documents that agree on a band) are compared with the one of the smallest doc_id. Then small buckets
+    have their other pairs compared, where these are not in one group yet. Large buckets that still hold
+    several groups are compared with other members in turn, until that links nothing more. So the pairs
+    grow with the number of documents, not with the square of a group.
 
     A text without words has no shingles and is linked with nothing. Rows without doc_id are kept as
     they are, with a null component_id. Rows that share a doc_id are judged each by its own text.
     """
     docs = only(docs, "doc_id", "text")
-    sketches = _sketches(docs, words).checkpoint()
+    sketches = cut_lineage(_sketches(docs, words))
     known = sketches.where("doc_id is not null and set_key is not null")
     classes = known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
-    classes = classes.checkpoint()
+    classes = cut_lineage(classes)
 
     entries = classes.select("id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    buckets = entries.join(shared, "band").checkpoint()
-    labelled = buckets.withColumn("group", F.col("id"))
-    links, groups, turn = None, labelled.select(F.col("id").alias("node"), F.col("group").alias("component")).limit(0), 0
+    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("centre")).where("size > 1")
+    buckets = cut_lineage(entries.join(shared, "band"))
+    pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
+    links = _confirmed(buckets.where("id <> centre").select("id", F.col("centre").alias("other")).select(*pair).distinct(), docs, words, percent)
+    groups, turn = connected_components(links), 0
+    buckets = buckets.where("size > 2").drop("centre")
     while True:
-        centres = labelled.groupBy("band").agg(
-            F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("centre"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band", "centre.*")
-        centres = centres.toDF("band", "centre", "centre_group").checkpoint()
-        pairs = (labelled.join(centres, "band").where("group <> centre_group")
-                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-        found = _confirmed(pairs, docs, words, percent).checkpoint()
+        labelled = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+                    .select("band", "id", "size", F.coalesce("component", "id").alias("group")))
+        mixed = (labelled.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                              F.min_by(F.struct(F.col("id").alias("other"), F.col("group").alias("other_group")), F.xxhash64("id", F.lit(turn))).alias("centre"))
+                 .where("low <> high").select("band", "centre.*"))
+        buckets = cut_lineage(labelled.join(mixed, "band"))
+        pairs = buckets.where(F.col("size") > SMALL_BUCKET).select("id", "group", "other", "other_group")
+        if not turn:
+            small = buckets.where(F.col("size") <= SMALL_BUCKET).select("band", "id", "group")
+            pairs = pairs.union(small.join(small.toDF("band", "other", "other_group"), "band").where("id < other").drop("band"))
+        found = _confirmed(pairs.where("group <> other_group").select(*pair).distinct(), docs, words, percent)
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
+        links, turn = links.union(found), turn + 1
         groups = connected_components(links)
-        labelled = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-                    .select("band", "id", F.coalesce("component", "id").alias("group")))
-        turn += 1
+        buckets = buckets.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
     joined = classes.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    joined = joined.select("set_key", F.coalesce("component", "id").alias("component_id")).checkpoint()
+    joined = cut_lineage(joined.select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketches.join(joined, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

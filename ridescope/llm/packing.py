@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridescope.llm.common import documents, map_batches, only
 from ridescope.llm.tokens import part_tokenizer
+from ridescope.session import cut_lineage
 
 #: Lengths are planned in steps of so many tokens; a planned document wastes less than one step.
 STEP = 8
@@ -137,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
         return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "tokens": pa.array(sizes, pa.int64()), "sums": pa.array(sums, pa.list_(pa.int64()))}
 
     texts = only(docs, "doc_id", "text").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    measured = map_batches(texts, measure, "doc_id bigint, text_key bigint, tokens bigint, sums array<bigint>").checkpoint()
+    measured = cut_lineage(map_batches(texts, measure, "doc_id bigint, text_key bigint, tokens bigint, sums array<bigint>"))
     steps = window // STEP
     rows = (measured.withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
             .withColumn("whole", F.floor(F.col("tokens") / window)).withColumn("rest", F.col("tokens") % window)
@@ -164,15 +165,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
 
     ranked = _before(rows.where("rest > 0").withColumn("crc", F.element_at("sums", -1)), "one", "rank", "steps")
     kept = "doc_id bigint, text_key bigint, part int, row bigint, tokens bigint, rest bigint, crc bigint"
-    placed = map_batches(ranked.select("doc_id", "text_key", "part", "row", "tokens", "rest", "crc", "steps", "rank"), place,
-                         f"{kept}, sequence_id bigint, place bigint").checkpoint()
+    placed = cut_lineage(map_batches(ranked.select("doc_id", "text_key", "part", "row", "tokens", "rest", "crc", "steps", "rank"), place,
+                         f"{kept}, sequence_id bigint, place bigint"))
     earlier = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("tokens") - F.col("rest")
     by_plan = placed.where("sequence_id >= 0").select(
         "doc_id", start.alias("start"), F.col("rest").alias("length"), F.col("crc").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"),
         "sequence_id", F.coalesce(F.sum("rest").over(earlier), F.lit(0)).alias("offset"))
 
-    left = _before(placed.where("sequence_id < 0"), "rest", "position").checkpoint()
+    left = cut_lineage(_before(placed.where("sequence_id < 0"), "rest", "position"))
     total = left.agg(F.sum("rest")).first()[0] or 0
     full, tail = divmod(total, window)
     ends = np.cumsum([1 << bit for bit in reversed(range(window.bit_length())) if tail >> bit & 1]).astype(np.int64) + full * window
@@ -196,8 +197,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
         return {name: batch[name] for name in ("doc_id", "text_key", "tokens", "rest", "crc")} | {
             name: pa.array([[int(p[i]) for p in x] for x in pieces], pa.list_(pa.int64())) for i, name in enumerate(("lengths", "sequences", "offsets"))}
 
-    laid = map_batches(left.select("doc_id", "text_key", "tokens", "rest", "crc", "position"), lay,
-                       "doc_id bigint, text_key bigint, tokens bigint, rest bigint, crc bigint, lengths array<bigint>, sequences array<bigint>, offsets array<bigint>").checkpoint()
+    laid = cut_lineage(map_batches(left.select("doc_id", "text_key", "tokens", "rest", "crc", "position"), lay,
+                       "doc_id bigint, text_key bigint, tokens bigint, rest bigint, crc bigint, lengths array<bigint>, sequences array<bigint>, offsets array<bigint>"))
     uncut = laid.where("size(lengths) = 1").select(
         "doc_id", start.alias("start"), F.col("rest").alias("length"), F.col("crc").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"),
         F.col("sequences")[0].alias("sequence_id"), F.col("offsets")[0].alias("offset"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.llm.common import documents, map_batches, only
+from ridescope.session import cut_lineage
 
 #: Words in a run of repeated sentences from which on it is a passage. Shorter repeats are common phrases.
 LEAST_WORDS = 25
@@ -63,8 +64,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     rows = map_batches(texts.where("doc_id is not null and text is not null"), units,
                        "doc_id bigint, text_key bigint, place int, start int, end int, words int, high bigint, low bigint")
     first = rows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = first.where("n > 1").select("high", "low", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"),
-                                        F.col("first.place").alias("first_place")).checkpoint()
+    first = cut_lineage(first.where("n > 1").select("high", "low", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"),
+                                        F.col("first.place").alias("first_place")))
     repeats = (rows.join(first, ["high", "low"]).where("not (doc_id = first_id and text_key = first_key and place = first_place)")
                .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("place", "start", "end", "words", "first_id"))).alias("found")))
 
