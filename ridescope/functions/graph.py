@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridescope.session import cut_lineage
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, as (node, component).
@@ -16,22 +18,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     its share of a join can be split, because pointers are written to the checkpoint folder first.
     """
     a, b = links.columns
-    links = links.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b")).where("a <> b").distinct().checkpoint()
+    links = cut_lineage(links.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b")).where("a <> b").distinct())
     found = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        lower = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("to")).checkpoint()
+        lower = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("to")))
         onward = lower.select(F.col("node").alias("to"), F.col("to").alias("then"))
-        pointers = lower.join(onward, "to").select("node", F.col("then").alias("to")).checkpoint()
+        pointers = cut_lineage(lower.join(onward, "to").select("node", F.col("then").alias("to")))
         if found is None:
             found = pointers
         else:
             moved = pointers.select(F.col("node").alias("to"), F.col("to").alias("then"))
             found = (found.join(moved, "to", "left").select("node", F.coalesce("then", "to").alias("to")))
-            found = found.checkpoint()
-        links = (links.join(pointers.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+            found = cut_lineage(found)
+        links = (cut_lineage(links.join(pointers.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
                  .join(pointers.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-                 .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint())
+                 .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()))
     if found is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.select("node", F.col("to").alias("component"))

@@ -8,7 +8,7 @@ never invented by library code.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "ridescope.output.dir"
 
@@ -41,3 +41,21 @@ def output_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of one written table."""
     return f"{output_dir(spark)}/{name}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` to the checkpoint folder and go on from there, for tables that are used again or grow in a loop.
+
+    What the optimizer has inferred about the rows is dropped too: carried from one checkpoint to the
+    next it grows with every step of a loop, until planning takes longer than the work.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    name = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(name, before)
