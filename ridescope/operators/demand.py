@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from ridescope.functions.exprs import CITY_NAMES, MICROS_PER_HOUR, column_slug, parse_utc_text
 
-MAX_PIVOT_VALUES = 10_000
-
 
 def with_session_hour(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("hour", F.hour(parse_utc_text("session_time")).cast("int"))
@@ -33,9 +31,7 @@ def best_city_by_hour(counts: DataFrame, largest: bool) -> DataFrame:
 
 def pivot_values(df: DataFrame, col: str, preferred=CITY_NAMES) -> list[str]:
     """Distinct non-null values of a category column for a pivot (known names first, then the rest sorted)."""
-    vals = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(vals) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values; too many to pivot into columns")
+    vals = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect()]
     known = [v for v in preferred if v in vals]
     return known + sorted(v for v in vals if v not in known)
 

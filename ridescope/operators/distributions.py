@@ -68,9 +68,8 @@ def discrete_histogram(df: DataFrame, col: str, by: str) -> DataFrame:
 def kernel_density(df: DataFrame, col: str, by: str, points: int = 200, width=None) -> DataFrame:
     """Gaussian kernel density per class on ``points`` grid points over the class range.
 
-    Bandwidth h = s * n^(-1/5) (s the sample deviation). Equal values are grouped first, and each
-    distinct value only feeds grid points within 40 h: beyond that the kernel underflows to zero in
-    double precision, so the sums are those of the full formula. ``width`` scales density to counts.
+    Bandwidth h = s * n^(-1/5) (s the sample deviation). Equal values are grouped first, so
+    the work grows with the distinct values. ``width`` scales density to counts.
     """
     kept = df.where(F.col(col).isNotNull() & F.col(by).isNotNull())
     stats = (kept.groupBy(by).agg(F.count(F.lit(1)).alias("nc"), F.stddev_samp(col).alias("sd"),
@@ -79,12 +78,8 @@ def kernel_density(df: DataFrame, col: str, by: str, points: int = 200, width=No
              .withColumn("h", F.col("sd") * F.pow(F.col("nc").cast("double"), F.lit(-0.2)))
              .withColumn("step", (F.col("gmax") - F.col("gmin")) / F.lit(float(points - 1))))
     values = kept.groupBy(by, F.col(col).alias("x")).agg(F.count(F.lit(1)).alias("cnt"))
-    reach = 40.0
-    lo_i = F.greatest(F.lit(0), F.ceil((F.col("x") - reach * F.col("h") - F.col("gmin")) / F.col("step")).cast("int"))
-    hi_i = F.least(F.lit(points - 1), F.floor((F.col("x") + reach * F.col("h") - F.col("gmin")) / F.col("step")).cast("int"))
     contrib = (values.join(F.broadcast(stats), by)
-               .where(hi_i >= lo_i)
-               .withColumn("point", F.explode(F.sequence(lo_i, hi_i)))
+               .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
                .withColumn("g", F.col("gmin") + F.col("point") * F.col("step"))
                .withColumn("k", F.col("cnt") * F.exp(-F.pow((F.col("g") - F.col("x")) / F.col("h"), 2) / 2)))
     sums = contrib.groupBy(by, "point").agg(F.sum("k").alias("ksum"))

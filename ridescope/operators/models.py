@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope.operators.features import CUTOFF_FEATURES
-from ridescope.session import output_dir
+from ridescope.session import table_path
 
 FEATURES = list(CUTOFF_FEATURES)
 SEGMENT_FEATURES = ["recency_at_cutoff", "trips_per_month", "total_spent"]
@@ -34,8 +34,9 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
             .withColumn("weight", total / (2.0 * F.col("_nc"))).drop("_nc"))
 
 
-def model_path(spark, name: str) -> str:
-    return f"{output_dir(spark)}/models/{name}"
+def model_path(spark, name: str, data_dir: str) -> str:
+    """Where the model of a data folder is saved."""
+    return table_path(spark, f"models/{name}", data_dir)
 
 
 def _standardised(features, reg: float) -> Pipeline:

@@ -1,6 +1,6 @@
 """Promotion catalogue: durations, rankings, eligibility of trips and riders, and test-arm assignment.
 
-The catalogue is small and fixed; it is broadcast only after its row count has been checked.
+Trips meet the catalogue on the day of the ride: each promotion counts once for every day it runs.
 ``promo_value`` mixes units across types (a waiver flag, points, a fraction off, a credit), so
 values are only ever averaged within a type or reported as they are.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ridescope.functions.exprs import MICROS_PER_DAY, clean_city, elapsed_days, parse_date_text
 
-MAX_BROADCAST_PROMOTIONS = 100_000
 ALL_CITIES = "All-Cities"
 
 
@@ -38,11 +37,6 @@ def promo_ranking(promotions: DataFrame, metric: str = "value") -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def checked_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_PROMOTIONS) -> DataFrame:
-    """Broadcast a side only after counting it under ``limit`` rows; otherwise leave it to the planner."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def prior_trip_within(trips: DataFrame, days: int = 30) -> DataFrame:
     """Flag trips whose rider has another trip in the ``days`` x 24 h before (or at) its pickup.
 
@@ -70,14 +64,14 @@ def prior_trip_within(trips: DataFrame, days: int = 30) -> DataFrame:
 def eligible_trips(promotions: DataFrame, trips: DataFrame, riders: DataFrame, new_days: int = 30,
                    active_days: int = 30) -> DataFrame:
     """Trips that fall in a promotion's city, dates and target segment: one row per (promotion, trip)."""
-    t = prior_trip_within(trips.where(F.col("user_id").isNotNull() & F.col("pickup_time").isNotNull()), active_days)
-    t = t.where(F.col("city").isNotNull()).withColumn("city", clean_city("city"))
+    usable = F.col("user_id").isNotNull() & F.col("pickup_time").isNotNull() & F.col("city").isNotNull()
+    t = prior_trip_within(trips.where(usable), active_days).withColumn("city", clean_city("city"))
     r = riders.select("user_id", F.col("loyalty_status").alias("rider_loyalty"), F.col("signup_date").alias("rider_signup"))
     t = t.join(r, "user_id", "left").withColumn("pickup_day", F.to_date("pickup_time"))
     p = (with_dates(promotions)
          .where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts")))
          .select("promo_id", "city_scope", "target_segment",
-                 F.to_date("start_ts").alias("p_start"), F.to_date("end_ts").alias("p_end")))
+                 F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("pickup_day")))
     new_rider = ((F.unix_micros("rider_signup") >= F.unix_micros("pickup_time") - F.lit(new_days * MICROS_PER_DAY))
                  & (F.col("rider_signup") <= F.col("pickup_time")))
     segment = (F.when(F.col("target_segment") == "All", True)
@@ -85,9 +79,8 @@ def eligible_trips(promotions: DataFrame, trips: DataFrame, riders: DataFrame, n
                .when(F.col("target_segment") == "New", new_rider)
                .when(F.col("target_segment") == "Active", F.col("has_prior"))
                .otherwise(False))
-    cond = (((F.col("city_scope") == ALL_CITIES) | (F.col("city_scope") == F.col("city")))
-            & (F.col("pickup_day") >= F.col("p_start")) & (F.col("pickup_day") <= F.col("p_end")))
-    return t.join(checked_broadcast(p), cond).where(F.coalesce(segment, F.lit(False)))
+    in_city = (F.col("city_scope") == ALL_CITIES) | (F.col("city_scope") == F.col("city"))
+    return t.join(p, "pickup_day").where(in_city & F.coalesce(segment, F.lit(False)))
 
 
 def eligibility_summary(promotions: DataFrame, matches: DataFrame) -> DataFrame:
@@ -120,7 +113,7 @@ def assign_arms(eligible_riders: DataFrame, arms: DataFrame, seed: int = 7) -> D
                                                        lambda a, y: a + y)).alias("cum"))
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("promo_id"), F.col("user_id")), F.lit(1 << 52)).cast("double")
          / float(1 << 52))
-    j = eligible_riders.join(checked_broadcast(valid), "promo_id").withColumn("_u", u)
+    j = eligible_riders.join(valid, "promo_id").withColumn("_u", u)
     total = F.element_at("cum", -1)
     idx = F.size(F.filter("cum", lambda c: c <= F.col("_u") * total))
     idx = F.least(idx, F.size("arms") - 1)

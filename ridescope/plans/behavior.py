@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridescope.functions.exprs import clean_city
 from ridescope.operators import behavior as bh
 from ridescope.operators import riders as rd
-from ridescope.operators.promotions import checked_broadcast
 from ridescope.plans.common import Tables
 from ridescope.plans.demand import CLEAN_CITY_SQL
 
@@ -122,7 +121,7 @@ def trips_with_external_factors(spark: SparkSession, data_dir: str) -> DataFrame
                            F.to_date("pickup_time").alias("day"))
     f = t.factors.select("city", "day", F.col("weather").alias("factor_weather"), "temperature_c", "is_holiday",
                          "event_name", "competitor_price_index")
-    return trips.join(checked_broadcast(f, 1_000_000), ["city", "day"], "left").select(
+    return trips.join(f, ["city", "day"], "left").select(
         "trip_id", "user_id", "city", "pickup_time", "fare", "day", "factor_weather", "temperature_c", "is_holiday",
         "event_name", "competitor_price_index")
 

@@ -85,7 +85,7 @@ def rider_master_frame(t: Tables) -> DataFrame:
 
 def rider_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One zero-filled row per rider with trip RFM, app engagement and account age; written as a table."""
-    return write_table(rider_master_frame(Tables(spark, data_dir)), "rider_master")
+    return write_table(rider_master_frame(Tables(spark, data_dir)), "rider_master", data_dir)
 
 
 RIDER_MASTER_CTE = """,
@@ -192,7 +192,7 @@ def churn_frame(t: Tables, days: int = 30) -> DataFrame:
 
 def leak_free_churn_dataset(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Flagship: every rider, features from trips up to ref - 30 days, forward churn label; written as a table."""
-    return write_table(churn_frame(Tables(spark, data_dir), days), "churn_dataset")
+    return write_table(churn_frame(Tables(spark, data_dir), days), "churn_dataset", data_dir)
 
 
 LEAK_FREE_CTE = """,

@@ -44,9 +44,9 @@ class Tables:
         return factors_once(self.raw("external_factors"))
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write a result table (replacing any earlier run) and return it read back from storage."""
+def write_table(df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write a result table of a data folder (replacing its earlier run) and return it read back from storage."""
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = table_path(spark, name, data_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from ridescope.operators import models as md
 from ridescope.operators.features import multi_cutoff_datasets
 from ridescope.plans.churn import churn_frame
 from ridescope.plans.common import Tables, write_table
+from ridescope.session import path_exists
 
 LOGISTIC_MODEL = "churn_logistic"
 FOREST_MODEL = "churn_forest"
@@ -30,7 +31,7 @@ def train_logistic(spark: SparkSession, data_dir: str, reg: float = 0.01) -> tup
     t = Tables(spark, data_dir)
     train = _history(t).persist()
     model = md.fit_logistic(train, md.FEATURES, reg)
-    model.write().overwrite().save(md.model_path(spark, LOGISTIC_MODEL))
+    model.write().overwrite().save(md.model_path(spark, LOGISTIC_MODEL, data_dir))
     train_auc = md.auc(md.churn_score(model, train), "churn_score", "churn")
     train.unpersist()
     return model, md.logistic_summary(model, md.FEATURES, train_auc, spark)
@@ -45,17 +46,16 @@ def logistic_churn_model(spark: SparkSession, data_dir: str, reg: float = 0.01)
 
 
 def load_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
-    try:
-        return PipelineModel.load(md.model_path(spark, LOGISTIC_MODEL))
-    except Exception:
-        return train_logistic(spark, data_dir)[0]
+    """The model saved for this data folder, trained first if there is none yet."""
+    path = md.model_path(spark, LOGISTIC_MODEL, data_dir)
+    return PipelineModel.load(path) if path_exists(spark, path) else train_logistic(spark, data_dir)[0]
 
 
 def score_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability for every rider from the saved logistic model; written as a table."""
     model = load_logistic(spark, data_dir)
     ds = churn_frame(Tables(spark, data_dir))
-    return write_table(md.churn_score(model, ds).select("user_id", "churn_score", "has_history"), "churn_scores")
+    return write_table(md.churn_score(model, ds).select("user_id", "churn_score", "has_history"), "churn_scores", data_dir)
 
 
 def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def random_forest_churn_model(spark: SparkSession, data_dir: str, trees: int = 1
     """
     ds = _history(Tables(spark, data_dir)).withColumn("_holdout", md.holdout_flag()).persist()
     model = md.fit_forest(ds.where(~F.col("_holdout")), md.FEATURES, trees)
-    model.write().overwrite().save(md.model_path(spark, FOREST_MODEL))
+    model.write().overwrite().save(md.model_path(spark, FOREST_MODEL, data_dir))
     test = model.transform(ds.where(F.col("_holdout"))).withColumn("_s", vector_to_array("_prob")[1])
     holdout_auc = md.auc(test, "_s", "churn")
     imp = model.stages[-1].featureImportances.toArray()
@@ -170,7 +170,7 @@ SELECT * FROM k WHERE rank <= (SELECT CAST(ceil(count(*) * 15 / 100.0) AS BIGINT
 def rider_segments_frame(t: Tables, k: int = 4) -> tuple[PipelineModel, DataFrame]:
     ds = _history(t)
     model = md.fit_segments(ds, k)
-    model.write().overwrite().save(md.model_path(t.spark, SEGMENT_MODEL))
+    model.write().overwrite().save(md.model_path(t.spark, SEGMENT_MODEL, t.data_dir))
     return model, md.assign_segments(model, ds)
 
 

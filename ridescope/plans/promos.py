@@ -75,7 +75,7 @@ PROMO_ELIGIBILITY_SQL = """
 WITH ct AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips) WHERE rn = 1),
-t0 AS (SELECT * FROM ct WHERE user_id IS NOT NULL AND pickup_time IS NOT NULL),
+t0 AS (SELECT * FROM ct WHERE user_id IS NOT NULL AND pickup_time IS NOT NULL AND city IS NOT NULL),
 t AS (
   SELECT t0.*, CASE lower(strip_accents(nfc_normalize(trim(city))))
       WHEN 'amberport' THEN 'Amberport' WHEN 'norvale' THEN 'Norvale' WHEN 'quintara' THEN 'Quíntara'
@@ -83,7 +83,7 @@ t AS (
       ELSE trim(city) END AS ccity,
     EXISTS (SELECT 1 FROM t0 o WHERE o.user_id = t0.user_id AND o.trip_id <> t0.trip_id
             AND o.pickup_time BETWEEN t0.pickup_time - INTERVAL 30 DAY AND t0.pickup_time) AS has_prior
-  FROM t0 WHERE city IS NOT NULL),
+  FROM t0),
 r AS (SELECT DISTINCT ON (user_id) user_id, loyalty_status AS rl, signup_date AS rs FROM riders),
 p AS (
   SELECT promo_id, city_scope, target_segment,
@@ -111,7 +111,7 @@ def promo_arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     arms = pr.parse_arms(t.promotions)
     write_table(t.promotions.join(arms.where(~F.col("valid")).select("promo_id"), "promo_id", "left_semi")
-                .select("promo_id", "ab_test_groups", "test_allocation"), "promo_invalid_allocations")
+                .select("promo_id", "ab_test_groups", "test_allocation"), "promo_invalid_allocations", data_dir)
     riders = promo_matches(t).select("promo_id", "user_id").distinct()
     assigned = pr.assign_arms(riders, arms)
     counts = assigned.groupBy("promo_id", "arm").agg(F.count(F.lit(1)).alias("riders"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridescope.operators.features import trip_aggregates
 from ridescope.plans.common import Tables
 from ridescope.plans.modeling import load_logistic
 from ridescope.session import table_path
@@ -22,7 +21,7 @@ TRIP_COLUMNS_SHOWN = ["trip_id", "user_id", "pickup_time", "fare", "tip", "loade
 def ingest_ride_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the six raw ride tables with declared schemas, parse text times to UTC, write typed tables, report counts."""
     Tables(spark, data_dir)
-    return ingest(spark, data_dir, out_dir or table_path(spark, "typed"))
+    return ingest(spark, data_dir, out_dir or table_path(spark, "typed", data_dir))
 
 
 INGEST_RIDE_TABLES_SQL = r"""
@@ -71,7 +70,3 @@ def churn_scoring_stream(spark: SparkSession, data_dir: str, landing: str, work_
     model = load_logistic(spark, data_dir)
     schema = spark.read.parquet(landing).schema
     return scoring.score_stream(spark, model, landing, schema, work_dir)
-
-
-def rider_trip_aggregates_of(current) -> DataFrame:
-    return trip_aggregates(current).select("user_id", "total_trips", "total_spent", "total_tip", "first_trip", "last_trip")

@@ -8,6 +8,8 @@ never invented by library code.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "ridescope.output.dir"
@@ -38,9 +40,15 @@ def output_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/ridescope-tables"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of one written table."""
-    return f"{output_dir(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Location of a table or model made from one data folder; other folders have their own."""
+    return f"{output_dir(spark)}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

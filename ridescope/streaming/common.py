@@ -39,8 +39,8 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Sorted ids of the ``v=<id>`` subfolders of ``path`` that hold a completed write (``_SUCCESS``)."""
+def committed_versions(spark: SparkSession, path: str, name: str = "v", before: int | None = None) -> list[int]:
+    """The numbers of the complete ``<name>=<number>`` folders of a table, those below ``before`` if given."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,7 +48,7 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
         return []
     out = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        folder = status.getPath().getName()
+        if folder.startswith(f"{name}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(folder[len(name) + 1:]))
+    return sorted(v for v in out if before is None or v < before)

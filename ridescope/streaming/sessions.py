@@ -1,10 +1,9 @@
 """Streaming daily sessions and conversions per city from the raw session log.
 
-Copies of a session are identical rows (same ``loaded_at``), so duplicates are dropped by
-``(session_id, loaded_at)`` with a watermark on ``loaded_at``: the dedup state only covers the
-last hour of landings instead of every session ever seen. Rows whose start time does not parse
-are written to a quarantine table with their raw text. Counts per (city, day) are a streaming
-aggregation whose updated groups are merged into the result table after every micro-batch.
+A session counts once however often and however late it lands: the ids seen so far are a table by load
+day. Copies of a session are identical rows, so a batch only looks at the load days of its own rows.
+Rows whose start time does not parse go to a quarantine table with their raw text. Each batch writes its
+own counts, and the result adds them up, so a replayed batch replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -14,41 +13,28 @@ from pyspark.sql import functions as F
 
 from ridescope.functions.exprs import parse_utc_text
 from ridescope.sources.tables import SESSIONS
-from ridescope.streaming.common import committed_versions, read_landing, run_to_end, write_batch
+from ridescope.streaming.common import committed_versions, read_batches, read_landing, run_to_end, write_batch
 
 
-def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str,
-                              dedup_delay: str = "1 hour") -> DataFrame:
+def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """Run the stream to the end of the landed files and return the (city, day) table."""
-    quarantine_dir, result_dir = f"{work_dir}/session_quarantine", f"{work_dir}/session_conversion"
-    src = (read_landing(spark, landing, SESSIONS)
-           .withWatermark("loaded_at", dedup_delay)
-           .dropDuplicates(["session_id", "loaded_at"])
-           .withColumn("start", parse_utc_text("session_time")))
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("start").isNull()).select("session_id", "session_time", "loaded_at"),
-                    quarantine_dir, batch_id)
-
-    run_to_end(src.writeStream.foreachBatch(quarantine), f"{work_dir}/checkpoints/session_quarantine")
-
-    counts = (src.where(F.col("start").isNotNull())
-              .groupBy("city", F.to_date("start").alias("day"))
-              .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted") == 1).alias("conversions")))
-
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        versions = [v for v in committed_versions(spark, result_dir) if v < batch_id]
-        upd = updated.withColumn("ck", F.coalesce("city", F.lit("\u0000")))
-        if versions:
-            prev = (spark.read.parquet(f"{result_dir}/v={versions[-1]}")
-                    .withColumn("ck", F.coalesce("city", F.lit("\u0000"))))
-            table = prev.join(upd.select("ck", "day"), ["ck", "day"], "left_anti").unionByName(upd)
-        else:
-            table = upd
-        table.drop("ck").write.mode("overwrite").parquet(f"{result_dir}/v={batch_id}")
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(merge), f"{work_dir}/checkpoints/session_conversion")
-    latest = committed_versions(spark, result_dir)
-    out = spark.read.parquet(f"{result_dir}/v={latest[-1]}")
-    return out.select("city", "day", "sessions", "conversions",
-                      (F.col("conversions") / F.col("sessions")).alias("conversion_rate"))
+    seen_dir, quarantine_dir, counts_dir = (f"{work_dir}/{name}" for name in ("sessions_seen", "session_quarantine", "session_counts"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["session_id"]).withColumn("load_day", F.to_date("loaded_at"))
+        if committed_versions(spark, seen_dir, "batch", before=batch_id):
+            days = [r.load_day for r in rows.select("load_day").distinct().collect()]
+            seen = read_batches(spark, seen_dir).where((F.col("batch") < batch_id) & F.col("load_day").isin(days))
+            rows = rows.join(seen.select("session_id", "load_day"), ["session_id", "load_day"], "left_anti")
+        rows = rows.withColumn("start", parse_utc_text("session_time")).persist()
+        write_batch(rows.where(F.col("start").isNull()).select("session_id", "session_time", "loaded_at"), quarantine_dir, batch_id)
+        counts = (rows.where(F.col("start").isNotNull()).groupBy("city", F.to_date("start").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted") == 1).alias("conversions")))
+        write_batch(counts, counts_dir, batch_id)
+        rows.select("session_id", "load_day").write.mode("overwrite").partitionBy("load_day").parquet(f"{seen_dir}/batch={batch_id}")
+        rows.unpersist()
+
+    run_to_end(read_landing(spark, landing, SESSIONS).writeStream.foreachBatch(step), f"{work_dir}/checkpoints/session_conversion")
+    return (read_batches(spark, counts_dir).groupBy("city", "day")
+            .agg(F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions"))
+            .withColumn("conversion_rate", F.col("conversions") / F.col("sessions")))

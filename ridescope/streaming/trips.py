@@ -41,17 +41,19 @@ def maintain_current_trips(spark: SparkSession, landing: str, work_dir: str) ->
 def incremental_rider_aggregates(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """Keep per-rider trip aggregates current as trip batches land; returns the rider table.
 
-    For every batch, only riders touched by it (new trips or corrections) are recomputed from
-    their current trip versions; every other rider's row is carried over. Each batch writes a
-    new version of the rider table, so a replayed batch rewrites the same version.
+    For every batch, only riders touched by it are recomputed from their current trip versions;
+    every other rider's row is carried over. A batch touches the riders of all versions of its trips,
+    so a correction that moves a trip to another rider, or to none, refreshes the one that loses it.
+    Each batch writes a new version of the rider table, so a replayed batch rewrites the same version.
     """
     riders_dir = f"{work_dir}/rider_aggregates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(current_trips(batch), _versions(work_dir), batch_id)
         log = read_batches(spark, _versions(work_dir), TRIPS).where(F.col("batch") <= batch_id).drop("batch")
-        touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        fresh = trip_aggregates(current_trips(log.join(touched, "user_id", "left_semi")))
+        touched = (log.join(batch.select("trip_id").distinct(), "trip_id", "left_semi")
+                   .select("user_id").where(F.col("user_id").isNotNull()).distinct())
+        fresh = trip_aggregates(current_trips(log).join(touched, "user_id", "left_semi"))
         fresh = fresh.select("user_id", "total_trips", "total_spent", "total_tip", "first_trip", "last_trip")
         prev = _latest_version(spark, riders_dir, before=batch_id)
         table = fresh if prev is None else prev.join(touched, "user_id", "left_anti").unionByName(fresh)
@@ -114,25 +116,20 @@ def idle_spells(trips: DataFrame, days: int = 30) -> DataFrame:
 def idle_rider_alerts(spark: SparkSession, landing: str, work_dir: str, days: int = 30) -> DataFrame:
     """Stateful alerts when a rider passes ``days`` without a trip; each spell is alerted once.
 
-    After every batch the spells of the riders it touched are recomputed from their current trips
-    with the data seen so far, and spells not alerted before are appended to the ``idle_alerts``
-    table (the batch's output partition is replaced on replay, so restarts alert nothing twice).
-    The returned table is the final set of spells over all landed trips.
+    After every batch every rider whose time has run out by then is alerted, also riders without a
+    trip in the batch: those who stopped riding have none. Spells not alerted before are appended to the
+    ``idle_alerts`` table (the batch's output partition is replaced on replay, so restarts alert nothing
+    twice). The returned table is the final set of spells over all landed trips.
     """
     alerts_dir = f"{work_dir}/idle_alerts"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         write_batch(current_trips(batch), _versions(work_dir), batch_id)
         log = current_trips(read_batches(spark, _versions(work_dir), TRIPS).where(F.col("batch") <= batch_id).drop("batch"))
-        touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        ref = log.agg(F.max("pickup_time")).scalar()
-        spells = (idle_spells(log.join(touched, "user_id", "left_semi"), days)
-                  .where(F.col("alert_time") <= ref).select("user_id", "idle_from", "alert_time"))
-        try:
+        spells = idle_spells(log, days).select("user_id", "idle_from", "alert_time")
+        if committed_versions(spark, alerts_dir, "batch", before=batch_id):
             seen = read_batches(spark, alerts_dir).where(F.col("batch") < batch_id).select("user_id", "idle_from")
             spells = spells.join(seen, ["user_id", "idle_from"], "left_anti")
-        except Exception:
-            pass
         write_batch(spells, alerts_dir, batch_id)
 
     stream = read_landing(spark, landing, TRIPS)
