@@ -18,7 +18,7 @@ from ridescope.llm.common import documents, map_batches, only
 from ridescope.llm.shingles import BLOCK, byte_run_hashes
 
 #: Hash buckets for terms; labelled rows of each class to learn from; terms and factors of the model.
-BUCKETS, SAMPLE_ROWS, MOST_TERMS, FACTORS = 1 << 20, 8000, 768, 6
+BUCKETS, SAMPLE_ROWS, MOST_TERMS, FACTORS = 1 << 20, 3000, 768, 6
 #: Beside whole words, their first bytes are terms, so that one stem covers its endings.
 PREFIXES = (4, 5, 6)
 
@@ -59,8 +59,9 @@ class FactorizationMachine:
 
 def telling_terms(samples: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """The terms that toxic texts hold more often than others, beyond chance; the clearest ones first."""
-    counts = [np.bincount(np.concatenate([s for s, y in zip(samples, toxic) if y == label] + [np.zeros(0, np.int32)]), minlength=BUCKETS)
-              for label in (0, 1)]
+    counts = np.zeros((2, BUCKETS), np.int32)
+    for sample, label in zip(samples, toxic):
+        counts[int(label), sample] += 1
     sizes = [max(1, int((toxic == label).sum())) for label in (0, 1)]
     share = (counts[0] + counts[1] + 1) / (sum(sizes) + 2)
     z = (counts[1] / sizes[1] - counts[0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))
