@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ridescope
 from ridescope.session import checkpoint_dir, configure
 
 #: Texts vary from a word to many megabytes, so Python workers get batches by size, not by row count alone.
@@ -22,6 +24,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    # Python workers import this package too, wherever the driver was started.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(ridescope.__file__).resolve().parents[1]))
     return spark
 
 
