@@ -9,6 +9,7 @@ never invented by library code.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,18 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write `df` to the checkpoint folder and go on from there, for tables that are used again or grow in a loop.
+    """Write `df` to a table in the checkpoint folder and go on from there, for rows that are used again or grow in a loop.
 
-    What the optimizer has inferred about the rows is dropped too: carried from one checkpoint to the
-    next it grows with every step of a loop, until planning takes longer than the work.
+    Unlike a checkpoint, a table starts with no inherited estimates: those multiply with each join, so in a
+    loop they grow until planning takes longer than the work. The files are neither compressed nor encoded by
+    dictionary, so their size, by which Spark chooses broadcasts, is that of the rows in memory.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    name = "spark.sql.constraintPropagation.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    try:
-        return df.checkpoint()
-    finally:
-        spark.conf.set(name, before)
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
