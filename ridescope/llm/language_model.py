@@ -8,6 +8,8 @@ often it occurs in a block, and no word is too frequent for one task.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,9 @@ from ridescope.llm.shingles import shingle_hashes, word_hashes
 
 #: Longest n-gram, and the factor for each step to a shorter one.
 ORDER, BACKOFF = 2, 0.4
-#: Blocks, and partitions of the count table, for each shuffle partition.
-SPLIT = 4
+#: There are as many blocks as partitions of the count table: one at 30,000 words, and more by the square root,
+#: so that the arrays sent between them grow like the corpus; but no block is planned for over 8 million words.
+FIRST_BLOCK, MOST_WORDS = 30_000, 8_000_000
 
 
 def _grams(text: str | None, order: int) -> list[np.ndarray]:
@@ -77,7 +80,9 @@ def language_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     mean_log_score (null without words). Junk scores low, copied and fluent texts high. A null text is
     empty; rows without doc_id are scored too; repeated rows count as often as they occur.
     """
-    parts = SPLIT * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lengths = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    all_words = only(docs, "text").agg(F.sum(lengths.cast("bigint"))).first()[0] or 0
+    parts = 1 + max(math.isqrt(all_words // FIRST_BLOCK), all_words // MOST_WORDS)
     blocks = only(docs, "doc_id", "text").withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
     edges = [(i << 64) // parts for i in range(parts)]
 
@@ -109,8 +114,6 @@ def language_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "words": pa.array([len(own[0]) for own in grams], pa.int64()),
                          "log_score": pa.array([log_score(own, known, totals, all_words) if len(own[0]) else 0.0 for own in grams], pa.float64())})
 
-    lengths = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    all_words = only(docs, "text").agg(F.sum(lengths.cast("bigint"))).first()[0] or 0
     asked = blocks.groupBy("block").applyInArrow(ask, "part int, asker int, grams binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, totals binary")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id bigint, words bigint, log_score double")
