@@ -30,6 +30,8 @@ BANDS, ROWS = 40, 8
 SMALL_BUCKET = 16
 #: Documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
 MOST_BROADCAST = 200_000
+#: Shingles are ordered by how many documents hold one of the same slot; a power of two, 8 bytes each.
+SLOTS = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(7))
 _MASKS = _random.integers(0, 1 << 32, (BANDS * ROWS // 2, 1), dtype=np.uint32)
@@ -97,6 +99,53 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return cut_lineage(map_batches(pairs.join(left, "b").join(right, "a").select("a", "b", "text_a", "text_b"), work, "a bigint, b bigint").distinct())
 
 
+def _possible_pairs(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every pair (a, b) of `members` (id, group) from different groups that can be similar enough.
+
+    With the shingles of all sets in one order, two similar sets share one near the start of both: what
+    follows the first shared shingle bounds the overlap. The order starts with the rarest, so that few
+    sets meet. The set with fewer shingles has the shared one within a shorter start.
+    """
+    members = cut_lineage(members)
+    texts = docs.join(F.broadcast(members) if members.count() <= MOST_BROADCAST else members, F.col("doc_id") == F.col("id")).select("id", "group", "text")
+
+    def slots(batch: pa.RecordBatch) -> dict:
+        found = [(shingle_set(text, words) % np.uint64(SLOTS)).astype(np.int64) for text in batch["text"].to_pylist()]
+        slot, n = np.unique(np.concatenate(found), return_counts=True)
+        return {"slot": pa.array(slot), "n": pa.array(n)}
+
+    held = map_batches(texts, slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    frequency = np.ones(SLOTS, np.int64)
+    frequency[held["slot"].to_numpy()] = held["n"].to_numpy()
+
+    def starts(batch: pa.RecordBatch) -> dict:
+        rows, shingles, places, sizes = [], [], [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
+            found = shingle_set(text, words)
+            common = frequency[(found % np.uint64(SLOTS)).astype(np.int64)]
+            order = np.lexsort((found, common))[:len(found) - -(-percent * len(found) // 100) + 1]
+            place = np.flatnonzero(common[order] > 1)
+            rows.append(np.full(len(place), row))
+            shingles.append(found[order][place].view(np.int64))
+            places.append(place)
+            sizes.append(np.full(len(place), len(found)))
+        rows = pa.array(np.concatenate(rows))
+        return {"id": batch["id"].take(rows), "group": batch["group"].take(rows), "shingle": pa.array(np.concatenate(shingles)),
+                "place": pa.array(np.concatenate(places)), "n": pa.array(np.concatenate(sizes))}
+
+    entries = cut_lineage(map_batches(texts, starts, "id bigint, group bigint, shingle bigint, place bigint, n bigint"))
+    # Members of the largest group at a shingle meet only those of other groups, never each other.
+    largest = (entries.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    entries = cut_lineage(entries.join(largest.drop("groups"), "shingle").withColumn("inner", F.col("group") == F.col("largest")).drop("largest"))
+    few = entries.where(f"{100 + percent} * (n - place) >= {2 * percent} * n")
+    others = entries.toDF("shingle", *[f"other_{c}" for c in entries.columns[1:]])
+    near = F.expr(f"""group <> other_group and n <= other_n and {100 + percent} * (n - place) >= {percent} * (n + other_n)
+                      and {100 + percent} * (other_n - other_place) >= {percent} * (n + other_n)""")
+    met = few.where("not inner").join(others, "shingle").where(near).union(few.where("inner").join(others.where("not other_inner"), "shingle").where(near))
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least `percent` hundredths.
 
@@ -107,8 +156,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents with equal shingle sets are one node from the start. First, the members of every bucket
     (documents that agree on a band) are compared with the one of the smallest doc_id. Then small buckets
     have their other pairs compared, where these are not in one group yet. Large buckets that still hold
-    several groups are compared with other members in turn, until that links nothing more. So the pairs
-    grow with the number of documents, not with the square of a group.
+    several groups are compared with other members in turn, until that links nothing more. Among what
+    these buckets still hold, every pair from different groups is then ruled out by its rarest shingles or
+    compared. So the pairs grow with the number of documents, not with the square of a group.
 
     A text without words has no shingles and is linked with nothing. Rows without doc_id are kept as
     they are, with a null component_id. Rows that share a doc_id are judged each by its own text.
@@ -143,6 +193,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links, turn = links.union(found), turn + 1
         groups = connected_components(links)
         buckets = buckets.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
+    left = buckets.where(F.col("size") > SMALL_BUCKET).select("id", "group").distinct()
+    if not left.isEmpty():
+        found = _confirmed(_possible_pairs(left, docs, words, percent), docs, words, percent)
+        if not found.isEmpty():
+            groups = connected_components(links.union(found))
     joined = classes.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     joined = cut_lineage(joined.select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketches.join(joined, "set_key", "left")

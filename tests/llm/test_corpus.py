@@ -71,6 +71,23 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert got[None].component_id in (None, 1)
 
 
+def test_near_duplicates_find_pairs_among_many_texts_of_one_template(spark):
+    """Made-up texts with four words of a template replaced each; only those that share three of the places are similar enough."""
+    prepare(spark)
+    rng, places = random.Random(8), []
+    while len(places) < 600:
+        twin = len(places) % 20 == 0 and len(places) > 0
+        new = {*rng.sample(sorted(places[-1]), 3), rng.randrange(1, 67)} if twin else set(rng.sample(range(1, 67), 4))
+        if len(new) == 4 and all(len(new & old) < 3 for old in places[:len(places) - twin]) and (not twin or new != places[-1]):
+            places.append(new)
+    made = [" ".join(f"new{i}x{w}" if w % 3 == 0 and w // 3 in own else f"word{w}" for w in range(202)) for i, own in enumerate(places)]
+    order = rng.sample(range(600), 600)
+    docs = spark.createDataFrame([(order[i], text) for i, text in enumerate(made)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=3, percent=85).collect()}
+    pairs = {order[i]: min(order[i], order[i - 1]) for i in range(20, 600, 20)} | {order[i - 1]: min(order[i], order[i - 1]) for i in range(20, 600, 20)}
+    assert got == {i: pairs.get(i, i) for i in range(600)}
+
+
 def test_exact_duplicates_match_brute_force(docs, texts):
     got = {r.doc_id: r for r in exact_duplicates.exact_duplicates(docs).collect()}
     groups = defaultdict(list)
