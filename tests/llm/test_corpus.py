@@ -185,6 +185,20 @@ def test_character_network_separates_held_out_findings():
     assert (found == (labels[order[600:]] == 1)).mean() > 0.97
 
 
+def test_secrets_behind_long_names_are_found(spark):
+    """Names and values are made up for the test. No rule covers the last name."""
+    prepare(spark)
+    rng = random.Random(6)
+    values = ["".join(rng.choice("0123456789ABCDEFGHJK") for _ in range(24)) for _ in range(401)]
+    parts = ["DATABASE", "CONNECTION", "PRIMARY", "SERVICE", "ORDER", "CACHE", "PASSPHRASE", "REGION"]
+    names = ["_".join(rng.sample(parts, 3)) for _ in range(800)]
+    texts = [f"set {a}_TOKEN={value} and {b}=disabled, or token: {value[::-1]} here" for a, b, value in zip(names, names[400:], values[:400])]
+    long = "DATABASE_CONNECTION_PRIMARY_PASSPHRASE="
+    docs = spark.createDataFrame([*enumerate(texts), (400, f"set {long}{values[400]} here"), (401, f"set {long}disabled here")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in secrets.secret_spans(docs).collect()}
+    assert (got[400].starts, got[400].ends, got[400].kinds) == ([4], [28 + len(long)], [3]) and got[401].starts == []
+
+
 def test_fingerprints_estimate_likeness(docs, texts):
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
     rows = [*sorted(enumerate(texts), reverse=True), (None, texts[1])]
