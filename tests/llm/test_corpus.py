@@ -199,6 +199,19 @@ def test_secrets_behind_long_names_are_found(spark):
     assert (got[400].starts, got[400].ends, got[400].kinds) == ([4], [28 + len(long)], [3]) and got[401].starts == []
 
 
+def test_secret_threshold_keeps_the_stated_recall():
+    """A tenth of the made-up secrets look like ordinary words."""
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(900)]
+    made = [(word, 0.0) for word in words[:800]] + [(word, 1.0) for word in words[800:840]] + [("".join(rng.choice("0123456789XYZ") for _ in range(20)), 1.0) for _ in range(360)]
+    rng.shuffle(made)
+    codes, labels = secrets.encode([secrets.snippet(s, 0, len(s)) for s, _ in made]), np.array([label for _, label in made])
+    net = secrets.fit(codes, labels)
+    aside = (np.arange(len(made)) % 4 == 0) & (labels == 1)
+    assert (net.probabilities(codes[aside]) >= net.threshold).mean() >= secrets.RECALL
+    assert secrets.candidates("my hunterxyz") == [(3, 12)]
+
+
 def test_fingerprints_estimate_likeness(docs, texts):
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
     rows = [*sorted(enumerate(texts), reverse=True), (None, texts[1])]
