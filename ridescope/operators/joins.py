@@ -52,3 +52,22 @@ def trip_wide_table(trips: DataFrame, riders: DataFrame, first_sessions: DataFra
            .join(s, F.col("user_id") == F.col("_sid_user"), "left").drop("_sid_user")
            .join(d, "driver_id", "left"))
     return out
+
+
+def totals_in_windows(events: DataFrame, windows: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
+    """Per window the number of events of the same keys in it and the sum of their values.
+
+    ``windows`` holds the keys, a ``window_id``, ``opens`` and ``closes`` (excluded); ``events`` the keys, a time
+    and a value. Windows without events have no row. Whole days inside a window are taken from sums per key and
+    day; only on its first and last day do single events meet it. So an account with very many events is
+    combined by day before the join, and its edge days are dealt out by day.
+    """
+    events = events.select(*keys, F.col(time).alias("_at"), F.to_date(time).alias("_day"), F.col(value).alias("_value")).where("_at is not null")
+    first, last = F.to_date("opens"), F.to_date("closes")
+    daily = events.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_total"))
+    inside = (windows.join(daily, keys).where((F.col("_day") > first) & (F.col("_day") < last))
+              .groupBy("window_id").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total")))
+    edges = windows.withColumn("_day", F.explode(F.array_distinct(F.array(first, last))))
+    partly = (edges.join(events, [*keys, "_day"]).where((F.col("_at") >= F.col("opens")) & (F.col("_at") < F.col("closes")))
+              .groupBy("window_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_total")))
+    return inside.unionByName(partly).groupBy("window_id").agg(F.sum("_n").alias("events"), F.coalesce(F.sum("_total"), F.lit(0.0)).alias("total"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridescope.functions.exprs import MICROS_PER_DAY, clean_city, elapsed_days, parse_date_text
+from ridescope.functions.exprs import MICROS_PER_DAY, clean_city, elapsed_days, parse_date_text, shift_days
+from ridescope.operators.current import one_per_key
+from ridescope.operators.joins import totals_in_windows
 
 ALL_CITIES = "All-Cities"
 
@@ -119,3 +121,30 @@ def assign_arms(eligible_riders: DataFrame, arms: DataFrame, seed: int = 7) -> D
     idx = F.least(idx, F.size("arms") - 1)
     return j.select("promo_id", "user_id", F.element_at("arms", idx + 1).alias("arm"),
                     F.element_at("shares", idx + 1).alias("allocation"))
+
+
+def redemption_uplift(offers: DataFrame, redemptions: DataFrame, trips: DataFrame, days: int = 30) -> DataFrame:
+    """Uptake, cost, revenue, uplift over the control arm and return on investment per promotion and arm.
+
+    A rider counts once per promotion, in the arm of its earliest offer, for ``days`` x 24 h from that offer.
+    Redemptions of the promotion and current trips in that time count for it. ``uplift`` is revenue per rider
+    less that of the ``Control`` arm; it is null for that arm and where a promotion has none.
+    """
+    first = (offers.where("promo_id is not null and user_id is not null and offered_at is not null").groupBy("promo_id", "user_id")
+             .agg(F.min(F.struct("offered_at", "offer_id", "arm")).alias("first")))
+    windows = first.select("promo_id", "user_id", F.struct("promo_id", "user_id").alias("window_id"), F.col("first.arm").alias("arm"),
+                           F.col("first.offered_at").alias("opens"), shift_days("first.offered_at", -days).alias("closes"))
+    spans = windows.drop("arm")
+    redeemed = totals_in_windows(one_per_key(redemptions, "redemption_id"), spans, ["promo_id", "user_id"], "redeemed_at", "cost")
+    ridden = totals_in_windows(trips, spans.drop("promo_id"), ["user_id"], "pickup_time", "fare")
+    arms = (windows.join(redeemed.select("window_id", "events", F.col("total").alias("cost")), "window_id", "left")
+            .join(ridden.select("window_id", F.col("total").alias("revenue")), "window_id", "left")
+            .groupBy("promo_id", "arm").agg(F.count(F.lit(1)).alias("riders"), F.count("events").alias("redeemers"),
+                                            F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+    each = F.col("revenue") / F.col("riders")
+    # One row per promotion and arm by now, so all arms of a promotion fit one window.
+    control = F.max(F.when(F.col("arm") == "Control", each)).over(Window.partitionBy("promo_id"))
+    uplift = F.when(F.col("arm") != "Control", each - control)
+    return (arms.withColumn("uptake", F.col("redeemers") / F.col("riders")).withColumn("uplift", uplift)
+            .withColumn("roi", F.try_divide(F.col("uplift") * F.col("riders") - F.col("cost"), F.col("cost")))
+            .select("promo_id", "arm", "riders", "redeemers", "uptake", "cost", "revenue", "uplift", "roi"))

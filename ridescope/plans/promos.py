@@ -119,3 +119,27 @@ def promo_arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("promo_id", F.inline(F.arrays_zip(F.col("arms").alias("arm"), F.col("shares").alias("allocation")))))
     return (grid.join(counts, ["promo_id", "arm"], "left")
             .select("promo_id", "arm", "allocation", F.coalesce("riders", F.lit(0)).cast("bigint").alias("riders")))
+
+
+def promo_redemption_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptake, cost, revenue uplift over the control arm and return on investment for each arm of each promotion."""
+    t = Tables(spark, data_dir)
+    return pr.redemption_uplift(t.raw("promo_offers"), t.raw("promo_redemptions"), t.trips)
+
+
+PROMO_REDEMPTION_UPLIFT_SQL = """
+WITH ct AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM trips) WHERE rn = 1),
+o AS (SELECT promo_id, user_id, arm, offered_at AS opens, offered_at + INTERVAL 720 HOUR AS closes FROM (
+    SELECT *, row_number() OVER (PARTITION BY promo_id, user_id ORDER BY offered_at, offer_id) AS rn FROM promo_offers) WHERE rn = 1),
+r AS (SELECT o.promo_id, o.user_id, coalesce(sum(d.cost), 0) AS cost FROM o JOIN (SELECT DISTINCT * FROM promo_redemptions) d
+    ON d.promo_id = o.promo_id AND d.user_id = o.user_id AND d.redeemed_at >= opens AND d.redeemed_at < closes GROUP BY ALL),
+t AS (SELECT o.promo_id, o.user_id, sum(fare) AS revenue FROM o JOIN ct
+    ON ct.user_id = o.user_id AND pickup_time >= opens AND pickup_time < closes GROUP BY ALL),
+a AS (SELECT promo_id, arm, count(*) AS riders, count(r.cost) AS redeemers, coalesce(sum(r.cost), 0) AS cost, coalesce(sum(revenue), 0) AS revenue
+    FROM o LEFT JOIN r USING (promo_id, user_id) LEFT JOIN t USING (promo_id, user_id) GROUP BY ALL),
+c AS (SELECT promo_id, revenue / riders AS control FROM a WHERE arm = 'Control'),
+u AS (SELECT a.*, CASE WHEN arm <> 'Control' THEN revenue / riders - control END AS uplift FROM a LEFT JOIN c USING (promo_id))
+SELECT promo_id, arm, riders, redeemers, redeemers / riders AS uptake, cost, revenue, uplift,
+  CASE WHEN cost <> 0 THEN (uplift * riders - cost) / cost END AS roi FROM u"""

@@ -7,7 +7,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("riders", "drivers", "trips", "sessions", "promotions", "external_factors")
+TABLES = ("riders", "drivers", "trips", "sessions", "promotions", "external_factors",
+          "promo_offers", "promo_redemptions", "referral_changes")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import pytest
 
+from ridescope.operators.promotions import redemption_uplift
 from ridescope.plans import promos
 from tests.oracle import assert_same, duck
 
@@ -48,3 +51,42 @@ def test_arm_assignment_laws(spark, data_root):
                 assert abs(r.riders / n - r.allocation) <= 3 / math.sqrt(n)
     again = promos.promo_arm_assignment(spark, d).toPandas()
     assert sorted(map(tuple, again.values.tolist())) == sorted(map(tuple, arms.values.tolist()))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_redemption_uplift_matches_sql(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
+    assert_same(promos.promo_redemption_uplift(spark, d), duck(d, promos.PROMO_REDEMPTION_UPLIFT_SQL), rel=1e-7)
+
+
+def test_redemption_uplift_matches_loops_over_made_up_offers(spark):
+    """Made-up offers, redemptions and trips at whole hours, so that many fall on the edge of a window."""
+    rng, start = random.Random(4), dt.datetime(2025, 3, 1)
+    at = lambda: start + dt.timedelta(hours=rng.choice([0, 1, 719, 720, 721, rng.randrange(1500)]))
+    offers = [(i, rng.choice("PQR"), rng.randrange(30), rng.choice(["Control", "A", "B"]), at()) for i in range(150)]
+    offers = [(i, p, u, "A" if p == "R" and arm == "Control" else arm, t) for i, p, u, arm, t in offers]
+    used = [(i, rng.choice(["P", "Q", "R", "none", None]), rng.choice([0, None, rng.randrange(30)]), rng.choice([None, at()]), rng.choice([None, 0.0, 2.5])) for i in range(300)]
+    trips = [(rng.choice([0, None, rng.randrange(30)]), rng.choice([None, at(), at()]), rng.choice([None, 10.0, -3.0])) for _ in range(600)]
+    first = {}
+    for i, p, u, arm, t in sorted(offers, key=lambda o: (o[4], o[0])):
+        first.setdefault((p, u), (arm, t))
+    want = {}
+    for (p, u), (arm, t) in first.items():
+        own = [cost or 0 for _, q, v, when, cost in used if (q, v) == (p, u) and when and t <= when < t + dt.timedelta(days=30)]
+        fares = [fare or 0 for v, when, fare in trips if v == u and when and t <= when < t + dt.timedelta(days=30)]
+        total = want.setdefault((p, arm), [0, 0, 0, 0])
+        for place, value in enumerate([1, bool(own), sum(own), sum(fares)]):
+            total[place] += value
+    got = redemption_uplift(spark.createDataFrame(offers + offers[:20], "offer_id bigint, promo_id string, user_id bigint, arm string, offered_at timestamp"),
+                            spark.createDataFrame(used + used[:50], "redemption_id bigint, promo_id string, user_id bigint, redeemed_at timestamp, cost double"),
+                            spark.createDataFrame(trips, "user_id bigint, pickup_time timestamp, fare double")).collect()
+    assert len(got) == len(want)
+    for r in got:
+        riders, redeemers, cost, revenue = want[r.promo_id, r.arm]
+        assert (r.riders, r.redeemers, r.cost, r.revenue) == (riders, redeemers, cost, revenue)
+        control = want.get((r.promo_id, "Control"))
+        if r.arm == "Control" or not control:
+            assert r.uplift is None and r.roi is None
+        else:
+            assert r.uplift == pytest.approx(revenue / riders - control[3] / control[0])
+            assert r.roi == (pytest.approx((r.uplift * riders - cost) / cost) if cost else None)
