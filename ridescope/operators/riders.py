@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridescope.session import checkpoint_dir
+from ridescope.functions.graph import pointer_chains
+from ridescope.session import cut_lineage
 
 
 def clean_and_impute(riders: DataFrame) -> DataFrame:
@@ -45,57 +46,42 @@ def clean_and_impute(riders: DataFrame) -> DataFrame:
                           "referred_by", imputed.cast("int").alias("was_imputed"))
 
 
+def _referrers(riders: DataFrame) -> DataFrame:
+    """(node, to): each rider and its referrer, null unless that is another known rider."""
+    known = riders.select(F.col("user_id").alias("to"))
+    named = riders.where("referred_by is not null and referred_by <> user_id").select(F.col("user_id").alias("node"), F.col("referred_by").alias("to")).join(known, "to", "left_semi")
+    return riders.select(F.col("user_id").alias("node")).join(named, "node", "left")
+
+
 def referral_depth(riders: DataFrame) -> DataFrame:
-    """Root, depth, direct referrals and downline of each rider in the referral forest.
+    """Root, depth, direct referrals and downline of each rider (one row per user_id).
+
+    Edge: rider -> referred_by when that is a known rider other than itself. The downline counts all riders that
+    reach this one by following edges. Riders on or leading into a cycle have no root and no depth.
+    """
+    edges = cut_lineage(_referrers(riders))
+    direct = edges.where("to is not null").groupBy(F.col("to").alias("node")).agg(F.count(F.lit(1)).alias("direct"))
+    return (pointer_chains(edges).join(direct, "node", "left")
+            .select(F.col("node").alias("user_id"), F.col("end").alias("root_id"), F.col("steps").cast("int").alias("depth"),
+                    F.coalesce("direct", F.lit(0)).cast("bigint").alias("direct_referrals"), F.col("behind").alias("downline")))
+
+
+def current_referrers(riders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The riders (user_id, referred_by) with their latest change of referrer applied; a change to null withdraws it."""
+    latest = changes.groupBy("user_id").agg(F.max(F.struct("changed_at", "change_id", "referred_by")).alias("change"))
+    return (riders.select("user_id", F.col("referred_by").alias("_first")).join(latest, "user_id", "left")
+            .select("user_id", F.when(F.col("change").isNull(), F.col("_first")).otherwise(F.col("change.referred_by")).alias("referred_by")))
+
+
+def referral_components(riders: DataFrame) -> DataFrame:
+    """Each rider's referral network, whether it sits on the network's cycle, and its whole downline.
 
-    Edge: rider -> referred_by when that is a known rider other than itself. Roots and depths come
-    from pointer jumping (each round doubles the distance followed), so the number of distributed
-    joins grows with the logarithm of the chain length; riders still unresolved after enough
-    rounds to cover any chain are on or lead into a cycle and get null depth and root. Downlines
-    are summed level by level from the deepest riders up. Lineage is cut with checkpoints.
+    A network is all riders linked by referrals in either direction. As each rider has one referrer at most, a
+    network holds one cycle at most. ``component_id`` is the smallest user_id of the network.
     """
-    spark = riders.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    known = riders.select(F.col("user_id").alias("parent")).distinct()
-    nodes = (riders.select("user_id", "referred_by")
-             .join(known, F.col("referred_by") == F.col("parent"), "left")
-             .withColumn("parent", F.when(F.col("parent").isNotNull() & (F.col("parent") != F.col("user_id")),
-                                          F.col("parent")))
-             .select("user_id", "parent")).checkpoint()
-    state = nodes.select("user_id", F.coalesce("parent", "user_id").alias("anc"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-                         F.col("parent").isNull().alias("done")).checkpoint()
-    n = state.count()
-    rounds = max(1, n.bit_length() + 1)
-    for _ in range(rounds):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
-        nxt = state.select(F.col("user_id").alias("anc"), F.col("anc").alias("anc2"),
-                           F.col("dist").alias("dist2"), F.col("done").alias("done2"))
-        state = (state.join(nxt, "anc", "left")
-                 .select("user_id",
-                         F.when(F.col("done"), F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
-                         F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-                         (F.col("done") | F.col("done2")).alias("done"))).checkpoint()
-    resolved = state.select("user_id", F.when(F.col("done"), F.col("anc")).alias("root_id"),
-                            F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
-    tree = nodes.join(resolved, "user_id").checkpoint()
-    direct = (tree.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("user_id"))
-              .agg(F.count(F.lit(1)).alias("direct_referrals")))
-    # Cycle members have no depth: every rider reaching them is also unresolved, so the sums below
-    # only run over resolved trees.
-    size = tree.select("user_id", "parent", "depth", F.lit(1).cast("bigint").alias("size"))
-    max_depth = tree.agg(F.max("depth")).first()[0] or 0
-    for d in range(max_depth, 0, -1):
-        add = (size.where(F.col("depth") == d).groupBy(F.col("parent").alias("user_id"))
-               .agg(F.sum("size").alias("_add")))
-        size = (size.join(add, "user_id", "left")
-                .withColumn("size", F.col("size") + F.coalesce("_add", F.lit(0))).drop("_add"))
-        if d % 4 == 0:
-            size = size.checkpoint()
-    down = size.select("user_id", F.when(F.col("depth").isNotNull(), F.col("size") - 1).alias("_down"))
-    return (tree.select("user_id", "root_id", "depth").join(direct, "user_id", "left").join(down, "user_id", "left")
-            .select("user_id", "root_id", "depth",
-                    F.coalesce("direct_referrals", F.lit(0)).cast("bigint").alias("direct_referrals"),
-                    F.coalesce("_down", F.lit(0)).cast("bigint").alias("downline")))
+    chains = cut_lineage(pointer_chains(_referrers(riders)))
+    networks = chains.groupBy("network").agg(F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_riders"),
+                                             F.count_if("on_cycle").alias("cycle_riders"))
+    return (chains.join(networks, "network")
+            .select(F.col("node").alias("user_id"), "component_id", "component_riders", "cycle_riders",
+                    F.col("on_cycle").cast("int").alias("on_cycle"), F.col("behind").alias("downline")))

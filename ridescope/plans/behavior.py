@@ -209,6 +209,12 @@ def referral_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.referral_depth(Tables(spark, data_dir).riders)
 
 
+def rider_referral_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral networks with their cycles: network, place on its cycle and full downline of each rider, after all changes of referrer."""
+    t = Tables(spark, data_dir)
+    return rd.referral_components(rd.current_referrers(t.riders, t.raw("referral_changes")))
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile fare per clean trip city (mergeable sketches)."""
     t = Tables(spark, data_dir).trips.where(F.col("fare").isNotNull() & F.col("city").isNotNull())
