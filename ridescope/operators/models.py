@@ -9,6 +9,7 @@ same fitted transformation is saved with the model and reused for scoring. Only
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -19,8 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridescope.functions.ranking import global_row_number
 from ridescope.operators.features import CUTOFF_FEATURES
-from ridescope.session import table_path
+from ridescope.session import cut_lineage, table_path
 
 FEATURES = list(CUTOFF_FEATURES)
 SEGMENT_FEATURES = ["recency_at_cutoff", "trips_per_month", "total_spent"]
@@ -192,3 +194,39 @@ def top_share(df: DataFrame, score: str, share: float = 0.15) -> DataFrame:
     keep = F.ceil(n.cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)"))
     ranked = global_row_number(df, [F.desc(score), F.asc("user_id")], name="rank")
     return ranked.where(F.col("rank") <= keep)
+
+
+def backtest_scores(datasets: DataFrame, offsets, ahead: int = 30, reg: float = 0.01) -> DataFrame:
+    """Scores of the rows at each of ``offsets`` by a model that learned ``ahead`` days earlier.
+
+    ``datasets`` holds the churn dataset at several cutoffs, ``offset_days`` before the data's end, each labelled by
+    the ``ahead`` days after its cutoff. So the labels a model learns from end where the rows it scores begin.
+    Where the earlier rows lack a class there is no model, and scores are null.
+    """
+    known = {(r.offset_days, r.churn) for r in datasets.select("offset_days", "churn").distinct().collect()}
+    scored = []
+    for offset in offsets:
+        rows = datasets.where(F.col("offset_days") == offset)
+        if {(offset + ahead, 0), (offset + ahead, 1)} <= known:
+            rows = churn_score(fit_logistic(datasets.where(F.col("offset_days") == offset + ahead), FEATURES, reg), rows)
+        else:
+            rows = rows.withColumn("churn_score", F.lit(None).cast("double"))
+        scored.append(rows.select("offset_days", "user_id", "churn", "churn_score"))
+    return cut_lineage(reduce(DataFrame.unionByName, scored))
+
+
+def backtest_quality(scores: DataFrame, offsets, share: float = 0.15) -> DataFrame:
+    """Per offset: riders, churn rate, mean score, AUC, and the share churned among the ``share`` highest scores.
+
+    Equal scores are taken in the order of user_id. Offsets without rows have zero riders.
+    """
+    aucs = [(int(k), auc(scores.where((F.col("offset_days") == k) & F.col("churn_score").isNotNull()), "churn_score", "churn")) for k in offsets]
+    ranked = global_row_number(scores, [F.asc("offset_days"), F.desc_nulls_last("churn_score"), F.asc("user_id")], name="place")
+    sizes = scores.groupBy("offset_days").agg(F.count(F.lit(1)).alias("riders"), F.avg("churn").alias("churn_rate"), F.avg("churn_score").alias("mean_score"))
+    before = F.coalesce(F.sum("riders").over(Window.orderBy("offset_days").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.withColumn("_before", before)
+    top = (ranked.join(F.broadcast(sizes.select("offset_days", "riders", "_before")), "offset_days")
+           .where((F.col("place") - F.col("_before") <= F.ceil(share * F.col("riders"))) & F.col("churn_score").isNotNull())
+           .groupBy("offset_days").agg(F.avg("churn").alias("top_precision")))
+    return (scores.sparkSession.createDataFrame(aucs, "offset_days int, auc double").join(sizes, "offset_days", "left").join(top, "offset_days", "left")
+            .select("offset_days", F.coalesce("riders", F.lit(0)).cast("bigint").alias("riders"), "churn_rate", "mean_score", "auc", "top_precision"))

@@ -12,11 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridescope.functions.exprs import MICROS_PER_DAY
 from ridescope.operators import models as md
-from ridescope.operators.features import multi_cutoff_datasets
+from ridescope.operators.features import multi_cutoff_datasets, reference_time
+from ridescope.operators.lifetime import lifetime_value
 from ridescope.plans.churn import churn_frame
 from ridescope.plans.common import Tables, write_table
-from ridescope.session import path_exists
+from ridescope.session import cut_lineage, path_exists
 
 LOGISTIC_MODEL = "churn_logistic"
 FOREST_MODEL = "churn_forest"
@@ -243,3 +245,26 @@ SELECT CASE grouping(city, loyalty_status) WHEN 0 THEN 'city_segment' WHEN 1 THE
   coalesce(sum(revenue), 0) AS revenue,
   CASE WHEN sum(sessions) > 0 THEN sum(conversions) / sum(sessions) END AS conversion_rate, avg(churn) AS churn_rate
 FROM per GROUP BY ROLLUP (city, loyalty_status)"""
+
+
+def rider_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected spend of every rider with trips over the next 90 days, from a fitted model of how often riders ride and when they stop."""
+    return lifetime_value(Tables(spark, data_dir).trips)
+
+
+def backtest(riders: DataFrame, trips: DataFrame, offsets=(30, 60, 90, 120, 150), ahead: int = 30) -> DataFrame:
+    """The churn model trained at each cutoff and tried on the next one; see ``churn_model_backtest``."""
+    datasets = cut_lineage(multi_cutoff_datasets(riders, trips, sorted({*offsets, *(k + ahead for k in offsets)}), ahead).where("has_history = 1"))
+    ref = reference_time(trips)
+    return (md.backtest_quality(md.backtest_scores(datasets, offsets, ahead), offsets)
+            .withColumn("cutoff", F.timestamp_micros(F.unix_micros(ref) - F.col("offset_days").cast("bigint") * MICROS_PER_DAY))
+            .select("offset_days", "cutoff", "riders", "churn_rate", "mean_score", "auc", "top_precision"))
+
+
+def churn_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-based validation: the churn model learns at each monthly cutoff and scores the next one.
+
+    Ranking quality and calibration per cutoff show whether the model holds up over time.
+    """
+    t = Tables(spark, data_dir)
+    return backtest(t.riders, t.trips)
