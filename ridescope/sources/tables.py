@@ -1,6 +1,6 @@
 """Declared schemas and readers for the six ride-hailing tables.
 
-Tables are read from one folder holding ``<name>.parquet`` (or CSV exports with a header). The
+Tables are read from one folder holding ``<name>.parquet``; ``csv_exports`` loads their CSV exports. The
 schemas below are the landed layout: ids are bigint, times are UTC timestamps, session start times
 and promotion dates arrive as text and are parsed by the jobs that need them.
 """
@@ -102,15 +102,3 @@ RIDE_TABLES = tuple(SCHEMAS)
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table ``<data_dir>/<name>.parquet`` as stored."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, data_dir: str, names=RIDE_TABLES) -> dict[str, DataFrame]:
-    """Lazily bind several tables by name; nothing is scanned until an action runs."""
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a header CSV export of a ride table under its declared schema (no inference pass)."""
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
