@@ -26,6 +26,8 @@ from ridescope.session import cut_lineage
 #: chance of 3 in a million, one of 0.8 with a chance of 6 in 10,000.
 BANDS, ROWS = 40, 8
 
+#: The bands are looked at in these runs. Copies are mostly in one group after the first, so few of them are compared again.
+RUNS = ((0, 4), (4, 12), (12, BANDS))
 #: Buckets of up to this size have all their pairs looked at, at most half as many for each member.
 SMALL_BUCKET = 16
 #: Documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
@@ -67,9 +69,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets, null for empty ones) and the band keys."""
+    """doc_id, key, n_shingles, set_key (equal for equal sets, null for empty ones) and the band keys."""
     def work(batch: pa.RecordBatch) -> dict:
-        sizes, keys, bands, last = [], [], [], (None, None)
+        sizes, keys, bands, last = [], [], [], (object(), ())
         for text in batch["text"].to_pylist():
             if text != last[0]:
                 found = shingle_set(text, words)
@@ -77,19 +79,19 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                                band_keys(found) if len(found) else np.zeros(0, np.int64)))
             for column, value in zip((sizes, keys, bands), last[1]):
                 column.append(value)
-        return {"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+        return {"doc_id": batch["doc_id"], "key": batch["key"], "n_shingles": pa.array(sizes, pa.int64()),
                 "set_key": pa.array(keys, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))}
 
-    return map_batches(docs, work, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>")
+    return map_batches(docs, work, "doc_id bigint, key bigint, n_shingles bigint, set_key binary, bands array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole texts are similar enough. Only texts that are in a pair are shuffled."""
     pairs = cut_lineage(pairs)
-    wanted = cut_lineage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "doc_id", "left_semi")
-    left = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    right = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    wanted = cut_lineage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "key", "left_semi")
+    left = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+    right = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
 
     def work(batch: pa.RecordBatch) -> dict:
         sets = lru_cache(64)(lambda text: shingle_set(text, words))
@@ -107,7 +109,7 @@ def _possible_pairs(members: DataFrame, docs: DataFrame, words: int, percent: in
     sets meet. The set with fewer shingles has the shared one within a shorter start.
     """
     members = cut_lineage(members)
-    texts = docs.join(F.broadcast(members) if members.count() <= MOST_BROADCAST else members, F.col("doc_id") == F.col("id")).select("id", "group", "text")
+    texts = docs.join(F.broadcast(members) if members.count() <= MOST_BROADCAST else members, F.col("key") == F.col("id")).select("id", "group", "text")
 
     def slots(batch: pa.RecordBatch) -> dict:
         found = [(shingle_set(text, words) % np.uint64(SLOTS)).astype(np.int64) for text in batch["text"].to_pylist()]
@@ -154,8 +156,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     smallest one).
 
     Documents with equal shingle sets are one node from the start. First, the members of every bucket
-    (documents that agree on a band) are compared with the one of the smallest doc_id. Then small buckets
-    have their other pairs compared, where these are not in one group yet. Large buckets that still hold
+    (documents that agree on a band) are compared with one of the bucket's largest group, unless they belong to
+    it already. Then small buckets have their other pairs from different groups compared. Large buckets that still hold
     several groups are compared with other members in turn, until that links nothing more. Among what
     these buckets still hold, every pair from different groups is then ruled out by its rarest shingles or
     compared. So the pairs grow with the number of documents, not with the square of a group.
@@ -163,19 +165,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     A text without words has no shingles and is linked with nothing. Rows without doc_id are kept as
     they are, with a null component_id. Rows that share a doc_id are judged each by its own text.
     """
-    docs = only(docs, "doc_id", "text")
+    # Rows are told apart by doc_id and text, since a doc_id can occur twice.
+    docs = only(docs, "doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     sketches = cut_lineage(_sketches(docs, words))
     known = sketches.where("doc_id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
-    classes = cut_lineage(classes)
+    classes = cut_lineage(known.groupBy("set_key").agg(F.min("key").alias("id"), F.min("doc_id").alias("lowest"), F.min_by("bands", "key").alias("bands")))
 
-    entries = classes.select("id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("centre")).where("size > 1")
-    buckets = cut_lineage(entries.join(shared, "band"))
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    links = _confirmed(buckets.where("id <> centre").select("id", F.col("centre").alias("other")).select(*pair).distinct(), docs, words, percent)
-    groups, turn = connected_components(links), 0
-    buckets = buckets.where("size > 2").drop("centre")
+    links = groups = None
+
+    def labelled_entries(start: int, end: int) -> DataFrame:
+        """id, band and group of every node for a run of bands."""
+        own = classes.select("id", F.slice("bands", start + 1, end - start).alias("bands"))
+        if groups is None:
+            return own.select("id", F.explode("bands").alias("band"), F.col("id").alias("group"))
+        joined = own.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+        return joined.select("id", F.explode("bands").alias("band"), F.coalesce("component", "id").alias("group"))
+
+    for run in RUNS:
+        entries = labelled_entries(*run)
+        centres = (entries.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("other"))
+                   .groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "other", F.col("group").alias("other_group"))).alias("centre"))
+                   .where("groups > 1").select(F.col("band").alias("of"), "centre.other", "centre.other_group"))
+        near = entries.join(centres, (F.col("band") == F.col("of")) & (F.col("group") != F.col("other_group")))
+        found = _confirmed(near.select(*pair).distinct(), docs, words, percent)
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+    entries, turn = labelled_entries(0, BANDS), 0
+    several = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high")).where("size > 2 and low <> high")
+    buckets = cut_lineage(entries.join(several.select("band", "size"), "band").select("band", "id", "size"))
     while True:
         labelled = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                     .select("band", "id", "size", F.coalesce("component", "id").alias("group")))
@@ -198,8 +216,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = _confirmed(_possible_pairs(left, docs, words, percent), docs, words, percent)
         if not found.isEmpty():
             groups = connected_components(links.union(found))
-    joined = classes.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    joined = cut_lineage(joined.select("set_key", F.coalesce("component", "id").alias("component_id")))
+    named = cut_lineage(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", "lowest", F.coalesce("component", "id").alias("group")))
+    joined = cut_lineage(named.join(named.groupBy("group").agg(F.min("lowest").alias("component_id")), "group").select("set_key", "component_id"))
     return (sketches.join(joined, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -71,6 +71,15 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert got[None].component_id in (None, 1)
 
 
+def test_near_duplicates_with_leading_null_texts_and_a_shared_doc_id(spark, texts):
+    """Made-up rows, one to a partition: two different texts share doc_id 5, and a copy with a word more belongs to one of them."""
+    prepare(spark)
+    rows = [(9, None), (8, None), (5, texts[0]), (5, texts[1]), (1, texts[0] + " more"), (7, ""), (5, texts[0])]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7), words=3).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_shingles) for r in got) == sorted(
+        (i, 1 if text and text.startswith(texts[0]) else i, len(shingles_of(text, 3))) for i, text in rows)
+
+
 def test_near_duplicates_find_pairs_among_many_texts_of_one_template(spark):
     """Made-up texts with four words of a template replaced each; only those that share three of the places are similar enough."""
     prepare(spark)
