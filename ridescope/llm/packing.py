@@ -138,10 +138,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
         return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "tokens": pa.array(sizes, pa.int64()), "sums": pa.array(sums, pa.list_(pa.int64()))}
 
     texts = only(docs, "doc_id", "text").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    measured = cut_lineage(map_batches(texts, measure, "doc_id bigint, text_key bigint, tokens bigint, sums array<bigint>"))
+    measured = cut_lineage(map_batches(texts, measure, "doc_id bigint, text_key bigint, tokens bigint, sums array<bigint>")
+                           .withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()))
     steps = window // STEP
-    rows = (measured.withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
-            .withColumn("whole", F.floor(F.col("tokens") / window)).withColumn("rest", F.col("tokens") % window)
+    rows = (measured.withColumn("whole", F.floor(F.col("tokens") / window)).withColumn("rest", F.col("tokens") % window)
             .withColumn("steps", F.ceil(F.col("rest") / STEP).cast("int")).withColumn("one", F.lit(1)))
 
     histogram = np.zeros(steps + 1, np.int64)
@@ -203,8 +203,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096)
         "doc_id", start.alias("start"), F.col("rest").alias("length"), F.col("crc").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"),
         F.col("sequences")[0].alias("sequence_id"), F.col("offsets")[0].alias("offset"))
     cut = laid.where("size(lengths) > 1")
-    wanted = cut.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_key").alias("_key"), "tokens", "rest", "lengths", "sequences", "offsets")
-    with_text = texts.join(F.broadcast(wanted) if full < MOST_BROADCAST else wanted, (F.coalesce("doc_id", F.lit(0)) == F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    wanted = cut.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "tokens", "rest", "lengths", "sequences", "offsets")
+    own = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    # Repeated rows are cut each at their own place, but their text is fetched once.
+    with_text = texts.join(F.broadcast(wanted) if full < MOST_BROADCAST else wanted, own, "left_semi").dropDuplicates(["doc_id", "text_key"]).join(wanted, own)
     pieces = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
     def split(batch: pa.RecordBatch) -> dict:

@@ -159,6 +159,24 @@ def test_packing_is_a_round_trip(docs, texts):
         assert at <= 512
 
 
+def test_packing_repeated_rows_and_padding(spark):
+    """Made-up texts, some in repeated rows: every row is packed once, and few sequences are not full."""
+    prepare(spark)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(11)
+    rows = [(i, " ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(1, 700)))) for i in range(150)]
+    rows += [rows[3]] * 9 + [rows[40], (None, rows[5][1]), (None, rows[5][1]), (0, rows[5][1]), (None, None), (None, "")]
+    tokens = [len(ids) + 1 for ids in PartTokenizer(file).encode([text or "" for _, text in rows])]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5), file, end_id=2, window=512).toPandas()
+    assert pieces.length.sum() == sum(tokens)
+    assert pieces[pieces.start == 0].groupby("doc_id", dropna=False).size().to_dict().get(3) == 10
+    sizes = pieces.groupby("sequence_id").length.sum()
+    assert (pieces.groupby("sequence_id").apply(lambda p: sorted(zip(p.offset, p.length)), include_groups=False)
+            .map(lambda p: all(a + n == b for (a, n), (b, _) in zip(p, p[1:])) and p[0][0] == 0)).all()
+    padded = sum(0 if n & (n - 1) == 0 else 512 - n for n in sizes)
+    assert padded <= 0.02 * sum(tokens)
+
+
 def test_packing_plan_uses_nothing_twice():
     histogram = np.random.default_rng(0).integers(0, 400, 65)
     histogram[0] = 9
