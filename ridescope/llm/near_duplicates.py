@@ -27,7 +27,9 @@ from ridescope.session import cut_lineage
 BANDS, ROWS = 40, 8
 
 #: The bands are looked at in these runs. Copies are mostly in one group after the first, so few of them are compared again.
-RUNS = ((0, 4), (4, 12), (12, BANDS))
+RUNS = ((0, 4), (4, BANDS))
+#: Members of a large group that one text from another group is compared with at a time.
+TRIES = 8
 #: Buckets of up to this size have all their pairs looked at, at most half as many for each member.
 SMALL_BUCKET = 16
 #: Documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
@@ -157,10 +159,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal shingle sets are one node from the start. First, the members of every bucket
     (documents that agree on a band) are compared with one of the bucket's largest group, unless they belong to
-    it already. Then small buckets have their other pairs from different groups compared. Large buckets that still hold
-    several groups are compared with other members in turn, until that links nothing more. Among what
-    these buckets still hold, every pair from different groups is then ruled out by its rarest shingles or
-    compared. So the pairs grow with the number of documents, not with the square of a group.
+    it already. Then small buckets have their other pairs from different groups compared. In large buckets, those
+    outside the largest group are compared with more of its members in turn, until that links nothing more. Among
+    what is left there, every pair from different groups is then ruled out by its rarest shingles or compared.
+    So the pairs grow with the number of documents, not with the square of a group.
 
     A text without words has no shingles and is linked with nothing. Rows without doc_id are kept as
     they are, with a null component_id. Rows that share a doc_id are judged each by its own text.
@@ -182,38 +184,48 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         joined = own.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
         return joined.select("id", F.explode("bands").alias("band"), F.coalesce("component", "id").alias("group"))
 
+    def buckets(entries: DataFrame) -> DataFrame:
+        """The bands of several groups: their size, and the largest group with one of its members."""
+        return (entries.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("other"))
+                .groupBy("band").agg(F.sum("size").alias("all"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "other", F.col("group").alias("other_group"))).alias("centre"))
+                .where("groups > 1").select(F.col("band").alias("of"), F.col("all").alias("size"), "centre.other", "centre.other_group"))
+
+    def outside(entries: DataFrame, several: DataFrame) -> DataFrame:
+        """The entries that are not in the largest group of their band."""
+        return entries.join(several, (F.col("band") == F.col("of")) & (F.col("group") != F.col("other_group")))
+
     for run in RUNS:
         entries = labelled_entries(*run)
-        centres = (entries.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("other"))
-                   .groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "other", F.col("group").alias("other_group"))).alias("centre"))
-                   .where("groups > 1").select(F.col("band").alias("of"), "centre.other", "centre.other_group"))
-        near = entries.join(centres, (F.col("band") == F.col("of")) & (F.col("group") != F.col("other_group")))
-        found = _confirmed(near.select(*pair).distinct(), docs, words, percent)
+        found = _confirmed(outside(entries, buckets(entries)).select(*pair).distinct(), docs, words, percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-    entries, turn = labelled_entries(0, BANDS), 0
-    several = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high")).where("size > 2 and low <> high")
-    buckets = cut_lineage(entries.join(several.select("band", "size"), "band").select("band", "id", "size"))
+
+    entries = labelled_entries(0, BANDS)
+    several = cut_lineage(buckets(entries).where("size > 2"))
+    small = cut_lineage(entries.join(several.where(F.col("size") <= SMALL_BUCKET).select("of"), F.col("band") == F.col("of")).select("band", "id", "group"))
+    pairs = small.join(small.toDF("band", "other", "other_group"), "band").where("id < other and group <> other_group").select(*pair)
+    apart = cut_lineage(outside(entries, several.where(F.col("size") > SMALL_BUCKET)).select("id", "group", "other_group").distinct())
+    members = classes.select("id").join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select("id", F.coalesce("component", "id").alias("other_group"))
+    turn = 0
     while True:
-        labelled = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-                    .select("band", "id", "size", F.coalesce("component", "id").alias("group")))
-        mixed = (labelled.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                              F.min_by(F.struct(F.col("id").alias("other"), F.col("group").alias("other_group")), F.xxhash64("id", F.lit(turn))).alias("centre"))
-                 .where("low <> high").select("band", "centre.*"))
-        buckets = cut_lineage(labelled.join(mixed, "band"))
-        pairs = buckets.where(F.col("size") > SMALL_BUCKET).select("id", "group", "other", "other_group")
-        if not turn:
-            small = buckets.where(F.col("size") <= SMALL_BUCKET).select("band", "id", "group")
-            pairs = pairs.union(small.join(small.toDF("band", "other", "other_group"), "band").where("id < other").drop("band"))
-        found = _confirmed(pairs.where("group <> other_group").select(*pair).distinct(), docs, words, percent)
+        wanted = members.join(apart.select("other_group").distinct(), "other_group")
+        tries = [F.min_by("id", F.xxhash64("id", F.lit(TRIES * turn + i))) for i in range(TRIES)]
+        chosen = wanted.groupBy("other_group").agg(F.array_distinct(F.array(*tries)).alias("others")).select("other_group", F.explode("others").alias("other"))
+        found = _confirmed(pairs.union(apart.join(chosen, "other_group").select(*pair)).distinct(), docs, words, percent)
         if found.isEmpty():
             break
         links, turn = links.union(found), turn + 1
-        groups = connected_components(links)
-        buckets = buckets.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
-    left = buckets.where(F.col("size") > SMALL_BUCKET).select("id", "group").distinct()
-    if not left.isEmpty():
-        found = _confirmed(_possible_pairs(left, docs, words, percent), docs, words, percent)
+        groups, pairs = connected_components(links), pairs.limit(0)
+        now = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
+        then = groups.select(F.col("node").alias("other_group"), F.col("component").alias("new_group"))
+        members = classes.select("id").join(now, "id", "left").select("id", F.coalesce("group", "id").alias("other_group"))
+        # A group is named after one of its members, so its new name is that member's group.
+        apart = cut_lineage(apart.drop("group").join(now, "id", "left").join(then, "other_group", "left")
+                            .select("id", F.coalesce("group", "id").alias("group"), F.coalesce("new_group", "other_group").alias("other_group"))
+                            .where("group <> other_group").distinct())
+    if not apart.isEmpty():
+        left = apart.select("id", "group").union(members.join(apart.select("other_group").distinct(), "other_group").select("id", F.col("other_group").alias("group")))
+        found = _confirmed(_possible_pairs(left.distinct(), docs, words, percent), docs, words, percent)
         if not found.isEmpty():
             groups = connected_components(links.union(found))
     named = cut_lineage(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", "lowest", F.coalesce("component", "id").alias("group")))
