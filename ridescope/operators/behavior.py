@@ -89,27 +89,31 @@ def cohort_retention(trips: DataFrame) -> DataFrame:
 def rolling_active(trips: DataFrame, window_days: int = 30) -> DataFrame:
     """Per day, riders with a trip in the trailing window, overall (city null) and per city.
 
-    Trips are reduced to distinct (rider, day, city) first; each rider-day then covers the
-    ``window_days`` days it keeps a rider active, and distinct riders are counted per covered day.
+    Trips are reduced to distinct (rider, day, city) first. A rider counts from a ride day that the window of no
+    earlier one reaches, until the window of a ride day ends that no later one extends. So each spell of riding
+    adds one on its first day and takes one off after its last, and the riders of a day are the sum so far.
     """
     t = _valid(trips).select("user_id", F.to_date("pickup_time").alias("d"), "city")
     rd = t.distinct()
     overall = rd.select("user_id", "d", F.lit(None).cast("string").alias("city")).distinct()
-    per_city = rd.where(F.col("city").isNotNull())
-    both = overall.unionByName(per_city)
+    both = overall.unionByName(rd.where(F.col("city").isNotNull()))
     first_day, last_day = t.agg(F.min("d")).scalar(), t.agg(F.max("d")).scalar()
     # The overall row has city null; joins use a null-safe key so it matches itself.
     both = both.withColumn("ck", F.coalesce("city", F.lit("\u0000")))
-    covered = (both.withColumn("day", F.explode(F.sequence(F.col("d"), F.date_add("d", window_days - 1))))
-               .where(F.col("day") <= last_day))
-    active = covered.groupBy("day", "ck").agg(F.count_distinct("user_id").alias("active_riders"))
-    daily = both.groupBy(F.col("d").alias("day"), "ck").agg(F.count_distinct("user_id").alias("daily_riders"))
+    rides = Window.partitionBy("ck", "user_id").orderBy("d")
+    begins = F.coalesce(F.date_diff("d", F.lag("d").over(rides)) > window_days, F.lit(True))
+    ends = F.coalesce(F.date_diff(F.lead("d").over(rides), "d") > window_days, F.lit(True))
+    turns = (both.select("ck", "d", begins.alias("begins"), ends.alias("ends"))
+             .select("ck", F.inline(F.array(F.struct(F.col("d").alias("day"), F.col("begins").cast("bigint").alias("change"), F.lit(1).alias("rode")),
+                                            F.struct(F.date_add("d", window_days).alias("day"), (-F.col("ends").cast("bigint")).alias("change"), F.lit(0).alias("rode")))))
+             .groupBy("day", "ck").agg(F.sum("change").alias("change"), F.sum("rode").alias("daily_riders")))
     starts = (both.groupBy("ck", "city").agg(F.min("d").alias("start"))
               .withColumn("start", F.when(F.col("city").isNull(), first_day).otherwise(F.col("start"))))
     grid = starts.select("ck", "city", F.explode(F.sequence(F.col("start"), last_day)).alias("day"))
-    return (grid.join(daily, ["day", "ck"], "left").join(active, ["day", "ck"], "left")
+    so_far = Window.partitionBy("ck").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (grid.join(turns, ["day", "ck"], "left")
             .select("day", "city", F.coalesce("daily_riders", F.lit(0)).cast("bigint").alias("daily_riders"),
-                    F.coalesce("active_riders", F.lit(0)).cast("bigint").alias("active_riders")))
+                    F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("bigint").alias("active_riders")))
 
 
 def driver_activity(drivers: DataFrame, trips: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,25 +101,32 @@ def grouped_mean(df: DataFrame, keys, col: str) -> DataFrame:
 
 def bootstrap_mean_ci(df: DataFrame, keys, col: str, n_boot: int = 1000, level: float = 0.95,
                       seed: int = 42) -> DataFrame:
-    """Percentile-bootstrap interval of the mean per group: n_boot resamples of n values with replacement.
+    """Percentile-bootstrap interval of the mean per group, from ``n_boot`` resamples with replacement.
 
-    Draws are hashed from (seed, group, replicate, draw), so results do not depend on partitioning.
-    Resampled means are aggregated per (group, replicate), so no task holds a whole group's
-    resamples; rows are numbered per group to address the draws (meant for catalogue-sized groups).
+    In a resample, a value that occurs c times is drawn a Poisson number of times with mean c, so every distinct value can be
+    drawn by itself, in any task, and only sums per group and resample are merged: one pass, for groups of any
+    size. Draws depend on the group and the value alone, not on the partitions.
     """
     keys = list(keys)
-    from pyspark.sql import Window
-    gkey = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
-    indexed = (df.where(F.col(col).isNotNull()).withColumn("_g", gkey)
-               .withColumn("_i", F.row_number().over(Window.partitionBy("_g").orderBy(col)) - 1))
-    sizes = indexed.groupBy("_g", *keys).agg(F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean_value"))
-    draws = (sizes.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
-             .withColumn("_d", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-             .withColumn("_i", F.pmod(F.xxhash64(F.lit(seed), F.col("_g"), F.col("_b"), F.col("_d")), F.col("n"))))
-    means = (draws.join(indexed.select("_g", "_i", F.col(col).alias("_v")), ["_g", "_i"])
-             .groupBy("_g", "_b").agg(F.avg("_v").alias("_m")))
+    values = (df.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_g", F.struct(*keys)).withColumn("_seed", F.xxhash64(F.lit(seed), "_g", "_v")))
+    sizes = values.groupBy("_g").agg(F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean_value"),
+                                     F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+
+    def draw(batches):
+        for batch in batches:
+            times = np.array([np.random.default_rng(s & (1 << 63) - 1).poisson(c, n_boot) for s, c in zip(batch["_seed"].to_pylist(), batch["_c"].to_pylist())], float).reshape(-1, n_boot)
+            sums = times * batch["_v"].to_numpy()[:, None]
+            yield pa.RecordBatch.from_arrays([batch["_g"], pa.array(list(times), pa.list_(pa.float64())), pa.array(list(sums), pa.list_(pa.float64()))], ["_g", "times", "sums"])
+
+    kind = values.schema["_g"].dataType.simpleString()
+    draws = values.select("_g", "_v", "_c", "_seed").mapInArrow(draw, f"_g {kind}, times array<double>, sums array<double>")
+    means = (draws.select("_g", F.posexplode(F.arrays_zip("times", "sums")).alias("_b", "_d")).groupBy("_g", "_b")
+             .agg(F.try_divide(F.sum("_d.sums"), F.sum("_d.times")).alias("_m")))
     a = (1 - level) / 2
     ci = means.groupBy("_g").agg(F.percentile("_m", F.array(F.lit(a), F.lit(1 - a))).alias("_ci"))
-    return (sizes.join(ci, "_g")
-            .select(*keys, "n", "mean_value",
-                    F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high")))
+    # Sums of equal values are rounded; no mean lies outside the values.
+    within = [F.least(F.greatest(F.col("_ci")[i], "_low"), "_high") for i in (0, 1)]
+    return (sizes.join(ci.withColumnRenamed("_g", "_of"), F.col("_g").eqNullSafe(F.col("_of")))
+            .select("_g.*", "n", "mean_value", F.least(F.coalesce(within[0], "mean_value"), "mean_value").alias("ci_low"),
+                    F.greatest(F.coalesce(within[1], "mean_value"), "mean_value").alias("ci_high")))

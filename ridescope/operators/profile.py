@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridescope.functions.quantiles import exact_quantiles
+from ridescope.session import cut_lineage
+
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
@@ -81,31 +84,17 @@ def numeric_long(df: DataFrame, table: str, cols=None) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "column_name", "value"))
 
 
-def numeric_summary(df: DataFrame, table: str, cols=None) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per numeric column.
+def numeric_summary(long: DataFrame) -> DataFrame:
+    """Count, mean, sample std, min, interpolated quartiles and max per numeric column of long rows.
 
     The quartiles are exact linear-interpolation percentiles (position p * (n - 1)).
-    Columns with no present value still get a row, with null statistics.
     """
-    cols = list(cols) if cols is not None else columns_of(df, "numeric")
-    if not cols:
-        return None
-    aggs = []
-    for i, c in enumerate(cols):
-        v = present_value(df, c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
-                 F.min(v).alias(f"min{i}"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(v).alias(f"max{i}")]
-    row = df.agg(*aggs)
-    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                               F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("std"),
-                               F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                               F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q75"),
-                               F.col(f"max{i}").alias("max"))
-                      for i, c in enumerate(cols)])
-    out = row.select(F.inline(items))
-    return out.select(F.lit(table).alias("table_name"), "column_name", "count", "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "median", "q75", "max")
+    keys = ["table_name", "column_name"]
+    sizes = long.groupBy(*keys).agg(F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                    F.min("value").alias("min"), F.max("value").alias("max"))
+    q = exact_quantiles(long, keys, (0.25, 0.5, 0.75))
+    return sizes.join(q, keys).select(*keys, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+                                      *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "median", "q75"))], "max")
 
 
 def cardinality(df: DataFrame, table: str, cols=None) -> DataFrame:
@@ -153,9 +142,8 @@ def iqr_outliers(long: DataFrame, k: float = 1.5) -> DataFrame:
 
     The fences are one row per column, a size bounded by the schema, so they are broadcast back.
     """
-    q = (long.groupBy("table_name", "column_name")
-         .agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-         .select("table_name", "column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    q = cut_lineage(exact_quantiles(long, ["table_name", "column_name"], (0.25, 0.75))
+                    .select("table_name", "column_name", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     fences = (q.withColumn("lower_fence", F.col("q1") - k * iqr)
               .withColumn("upper_fence", F.col("q3") + k * iqr))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope.functions.graph import pointer_chains
+from ridescope.functions.quantiles import exact_quantiles
 from ridescope.session import cut_lineage
 
 
@@ -25,8 +26,11 @@ def clean_and_impute(riders: DataFrame) -> DataFrame:
                             valid("age", 16, 100).alias("age"), valid("avg_rating_given", 1, 5).alias("avg_rating_given"),
                             valid("churn_prob", 0, 1).alias("churn_prob"), "referred_by")
 
+    numbers = cleaned.unpivot([], ["age", "avg_rating_given", "churn_prob"], "column_name", "value").where("value is not null")
+    medians = cut_lineage(exact_quantiles(numbers, ["column_name"], [0.5]))
+
     def median(c):
-        return cleaned.agg(F.percentile(c, 0.5)).scalar()
+        return medians.where(F.col("column_name") == c).select(F.col("quantiles")[0]).scalar()
 
     def mode(c):
         w = Window.orderBy(F.desc("n"), F.asc(c))

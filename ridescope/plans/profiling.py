@@ -46,7 +46,9 @@ def _health_sql(table: str, cols: list[tuple[str, str, bool]]) -> str:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of every numeric column."""
     t = Tables(spark, data_dir)
-    return pf.union_all(s for s in (pf.numeric_summary(t.raw(n), n) for n in RIDE_TABLES) if s is not None)
+    found = pf.numeric_summary(pf.union_all(x for x in (pf.numeric_long(t.raw(n), n) for n in RIDE_TABLES) if x is not None))
+    return (_schema_columns(spark, t, "numeric").join(found, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "median", "q75", "max"))
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
