@@ -25,7 +25,10 @@ from ridescope.session import output_dir
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among those dropped; documents without doc_id stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    name = "_dropped"
+    while name in docs.columns:
+        name += "_"
+    return docs.join(dropped.select(F.col("doc_id").alias(name)).distinct(), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
