@@ -30,10 +30,9 @@ def best_city_by_hour(counts: DataFrame, largest: bool) -> DataFrame:
 
 
 def pivot_values(df: DataFrame, col: str, preferred=CITY_NAMES) -> list[str]:
-    """Distinct non-null values of a category column for a pivot (known names first, then the rest sorted)."""
+    """Values of a category column for a pivot: the known names, whether they occur or not, then any others sorted."""
     vals = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect()]
-    known = [v for v in preferred if v in vals]
-    return known + sorted(v for v in vals if v not in known)
+    return [*preferred, *sorted(v for v in vals if v not in preferred)]
 
 
 def city_hour_pivot(sessions: DataFrame, converted: int = 1) -> DataFrame:

@@ -100,7 +100,8 @@ def parse_arms(promotions: DataFrame) -> DataFrame:
     arms = F.regexp_extract_all(F.col("ab_test_groups"), F.lit(r"'([^']*)'|\"([^\"]*)\""), 0)
     arms = F.transform(arms, lambda a: F.substring(a, 2, F.length(a) - 2))
     shares = F.from_json(F.col("test_allocation"), "array<double>")
-    p = promotions.select("promo_id", arms.alias("arms"), shares.alias("shares"))
+    is_list = F.coalesce(F.col("ab_test_groups").rlike(r"^\s*\[.*\]\s*$"), F.lit(False))
+    p = promotions.select("promo_id", F.when(is_list, arms).otherwise(F.array().cast("array<string>")).alias("arms"), shares.alias("shares"))
     total = F.aggregate(F.coalesce(F.col("shares"), F.array().cast("array<double>")), F.lit(0.0), lambda acc, x: acc + x)
     valid = (F.col("shares").isNotNull() & (F.size("arms") > 0) & (F.size("arms") == F.size("shares"))
              & (F.abs(total - 1.0) <= 0.01))

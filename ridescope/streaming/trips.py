@@ -75,7 +75,7 @@ def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours
 
     A row is late when it lands more than ``late_hours`` after pickup; late rows go to the
     ``late_trips`` side table. Each trip counts once per (city, hour) and contributes the fare of
-    its latest on-time version.
+    its latest on-time version there. A trip corrected to another hour or city counts in both.
     """
     late_dir, ontime_dir = f"{work_dir}/late_trips", f"{work_dir}/ontime_trips"
 
@@ -83,13 +83,15 @@ def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours
         rows = batch.where(F.col("pickup_time").isNotNull() & F.col("city").isNotNull())
         late = F.unix_micros("loaded_at") > F.unix_micros("pickup_time") + F.lit(late_hours * 3_600_000_000)
         write_batch(rows.where(late), late_dir, batch_id)
-        write_batch(current_trips(rows.where(~late)), ontime_dir, batch_id)
+        write_batch(rows.where(~late), ontime_dir, batch_id)
 
     stream = read_landing(spark, landing, TRIPS)
     run_to_end(stream.writeStream.foreachBatch(split), f"{work_dir}/checkpoints/city_hour_trips")
-    ontime = current_trips(read_batches(spark, ontime_dir, TRIPS).drop("batch"))
-    return (ontime.groupBy(clean_city("city").alias("city"), F.date_trunc("hour", "pickup_time").alias("window_start"))
-            .agg(F.count_distinct("trip_id").alias("trips"), F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue")))
+    place = ["city", "window_start"]
+    versions = (read_batches(spark, ontime_dir, TRIPS).withColumn("city", clean_city("city")).withColumn("window_start", F.date_trunc("hour", "pickup_time"))
+                .groupBy(*place, "trip_id").agg(F.max(F.struct("loaded_at", "fare"))["fare"].alias("fare")))
+    return (versions.groupBy(*place)
+            .agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue")))
 
 
 def idle_spells(trips: DataFrame, days: int = 30) -> DataFrame:
@@ -99,8 +101,8 @@ def idle_spells(trips: DataFrame, days: int = 30) -> DataFrame:
     and the next pickup after it is the first pickup of the rider's next active day. So the
     per-rider window runs over rider-days, never over one rider's raw trips.
     """
+    ref = trips.agg(F.max("pickup_time")).scalar()
     t = trips.where(F.col("user_id").isNotNull() & F.col("pickup_time").isNotNull())
-    ref = t.agg(F.max("pickup_time")).scalar()
     daily = t.groupBy("user_id", F.to_date("pickup_time").alias("d")).agg(
         F.min("pickup_time").alias("first_p"), F.max("pickup_time").alias("last_p"))
     w = Window.partitionBy("user_id").orderBy("d")

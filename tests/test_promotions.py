@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from ridescope.operators.promotions import redemption_uplift
+from ridescope.operators.demand import city_hour_pivot
+from ridescope.operators.promotions import parse_arms, redemption_uplift
 from ridescope.plans import promos
 from tests.oracle import assert_same, duck
 
@@ -90,3 +91,15 @@ def test_redemption_uplift_matches_loops_over_made_up_offers(spark):
         else:
             assert r.uplift == pytest.approx(revenue / riders - control[3] / control[0])
             assert r.roi == (pytest.approx((r.uplift * riders - cost) / cost) if cost else None)
+
+
+def test_arms_must_be_a_list(spark):
+    rows = [("A", "['x', 'y']", "[0.5, 0.5]"), ("B", "'x', 'y'", "[0.5, 0.5]"), ("C", "['x', 'y']", "0.5, 0.5"), ("D", None, None), ("E", "['x']", "[0.5, 0.5]")]
+    arms = parse_arms(spark.createDataFrame(rows, "promo_id string, ab_test_groups string, test_allocation string")).collect()
+    assert [r.promo_id for r in arms if r.valid] == ["A"]
+
+
+def test_every_city_has_a_column(spark):
+    sessions = spark.createDataFrame([("2025-01-01 10:00:00", 1, "Norvale"), ("2025-01-01 10:30:00", 1, "Elsewhere")], "session_time string, converted int, city string")
+    row = city_hour_pivot(sessions).first().asDict()
+    assert row == {"hour": 10, "amberport": 0, "norvale": 1, "quintara": 0, "kestrel_bay": 0, "sunmere": 0, "tallowick": 0, "elsewhere": 1}

@@ -10,6 +10,7 @@ from ridescope.functions.ranking import global_row_number
 from ridescope.operators.promotions import eligible_trips
 from ridescope.plans import streams
 from ridescope.sources.tables import SESSIONS, TRIPS
+from ridescope.streaming.trips import idle_spells
 
 START = dt.datetime(2025, 1, 1, 12)
 
@@ -58,6 +59,22 @@ def test_sessions_out_of_order_count_once(spark, tmp_path):
     assert spark.read.parquet(f"{work}/session_quarantine").count() == 1
 
 
+def test_corrected_trip_counts_in_both_hours_and_late_rows_are_set_aside(spark, tmp_path):
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+    trip = _trip(1, 7, 0, 0) | {"city": "norvale "}
+    _land(spark, TRIPS, landing, 0, [trip, trip, _trip(2, 7, 0, 0, fare=None) | {"city": "Norvale"}, _trip(3, 7, 0, 4) | {"city": "Norvale"}])
+    streams.city_hour_trip_stream(spark, landing + "/*", work)
+    _land(spark, TRIPS, landing, 1, [_trip(1, 7, 0, 1, fare=6.0) | {"city": "Norvale"}, _trip(1, 7, 0.5, 2, fare=5.0) | {"city": "Norvale"}])
+    got = streams.city_hour_trip_stream(spark, landing + "/*", work).collect()
+    assert sorted((r.city, r.window_start, r.trips, r.revenue) for r in got) == [("Norvale", START, 2, 6.0), ("Norvale", START + dt.timedelta(hours=12), 1, 5.0)]
+    assert [r.trip_id for r in spark.read.parquet(f"{work}/late_trips").collect()] == [3]
+
+
+def test_trips_without_rider_move_the_time_by_which_riders_are_idle(spark):
+    trips = spark.createDataFrame([(7, START), (None, START + dt.timedelta(days=30))], "user_id bigint, pickup_time timestamp")
+    assert [r.user_id for r in idle_spells(trips).collect()] == [7]
+
+
 def test_ranks_are_whole_with_extra_columns(spark):
     rows = spark.range(120_000).select(F.pmod(F.xxhash64("id"), F.lit(5000)).alias("score"), "id", F.sha2(F.col("id").cast("string"), 256).alias("extra"))
     ranks = global_row_number(rows, [F.desc("score"), F.asc("id")])
