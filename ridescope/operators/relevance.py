@@ -166,7 +166,8 @@ def mutual_information(counts: DataFrame, k: int = 3, buckets: int = 64) -> Data
                          F.sum(F.when(F.col("t") == 2, F.col("run"))).alias("c_le_lo")))
     pts = (pts.join(probe_counts, ["feature", "y", "x"], "left")
            .join(points.select("feature", "x", "n_x"), ["feature", "x"]))
-    m = F.when(F.col("r") > 0, F.col("c_lt_hi") - F.col("c_le_lo")).otherwise(F.col("n_x"))
+    # For neighbours that differ in their last bit only, x + r or x - r can round to x, so x's own rows count in any case.
+    m = F.when(F.col("r") > 0, F.greatest("n_x", F.col("c_lt_hi") - F.col("c_le_lo"))).otherwise(F.col("n_x"))
     per_feature = (pts.groupBy("feature").agg(F.sum(F.col("cnt") * digamma_int(m)).alias("s_m")))
     cls = (class_n.groupBy("feature")
            .agg(F.sum("n_c").alias("N"),

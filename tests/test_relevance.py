@@ -52,6 +52,13 @@ def test_nulls_become_zero_and_singleton_class_dropped(spark):
     assert _mi(spark, x, y) == pytest.approx(mutual_information_brute(xx, y), abs=1e-9)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_values_apart_by_their_last_bit(spark, sign):
+    x = [sign * v for v in (1.0, float(np.nextafter(1.0, 0.0)), 5.0, 6.0, 7.5)]
+    y = [0, 0, 1, 1, 1]
+    assert _mi(spark, x, y) == pytest.approx(mutual_information_brute(x, y), abs=1e-9)
+
+
 def test_separated_classes_near_ln2(spark):
     x = list(range(100)) + list(range(1000, 1100))
     y = [0] * 100 + [1] * 100
