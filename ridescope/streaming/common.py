@@ -31,6 +31,19 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.option("basePath", path).parquet(path)
 
 
+def run_batches(spark: SparkSession, stream: DataFrame, step, checkpoint: str) -> None:
+    """Hand every micro-batch of a landing stream with its id to ``step``, until all that has landed is done.
+
+    Spark plans a stream's own rows with a fixed number of shuffle partitions, so small batches would end in many tiny
+    tasks and files. The batch is therefore written down first and read as a table, which adaptive execution fits to its size.
+    """
+    def as_table(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{checkpoint}-batches", batch_id)
+        step(spark.read.schema(batch.schema).parquet(f"{checkpoint}-batches/batch={batch_id}"), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(as_table), checkpoint)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a stream over everything that has landed, then stop (``availableNow`` trigger)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridescope.operators.models import churn_score
-from ridescope.streaming.common import read_batches, read_landing, run_to_end, write_batch
+from ridescope.streaming.common import read_batches, read_landing, run_batches, write_batch
 
 
 def score_stream(spark: SparkSession, model: PipelineModel, landing: str, schema: T.StructType,
@@ -24,7 +24,7 @@ def score_stream(spark: SparkSession, model: PipelineModel, landing: str, schema
         write_batch(churn_score(model, batch).select("user_id", "churn_score", "has_history", seq.alias("seq")),
                     scores_dir, batch_id)
 
-    run_to_end(read_landing(spark, landing, schema).writeStream.foreachBatch(score), f"{work_dir}/checkpoints/scores")
+    run_batches(spark, read_landing(spark, landing, schema), score, f"{work_dir}/checkpoints/scores")
     w = Window.partitionBy("user_id").orderBy(F.desc("batch"), F.desc("seq"))
     return (read_batches(spark, scores_dir).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("user_id", "churn_score", "has_history"))

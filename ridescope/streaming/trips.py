@@ -15,7 +15,7 @@ from ridescope.functions.exprs import MICROS_PER_DAY, clean_city
 from ridescope.operators.current import current_trips
 from ridescope.operators.features import trip_aggregates
 from ridescope.sources.tables import TRIPS
-from ridescope.streaming.common import committed_versions, read_batches, read_landing, run_to_end, write_batch
+from ridescope.streaming.common import committed_versions, read_batches, read_landing, run_batches, write_batch
 
 
 def _versions(work_dir: str) -> str:
@@ -32,7 +32,7 @@ def maintain_current_trips(spark: SparkSession, landing: str, work_dir: str) ->
         write_batch(current_trips(batch), _versions(work_dir), batch_id)
 
     stream = read_landing(spark, landing, TRIPS)
-    run_to_end(stream.writeStream.foreachBatch(merge), f"{work_dir}/checkpoints/current_trips")
+    run_batches(spark, stream, merge, f"{work_dir}/checkpoints/current_trips")
     current = current_trips(read_batches(spark, _versions(work_dir), TRIPS).drop("batch"))
     current.write.mode("overwrite").parquet(f"{work_dir}/current_trips")
     return spark.read.parquet(f"{work_dir}/current_trips")
@@ -60,7 +60,7 @@ def incremental_rider_aggregates(spark: SparkSession, landing: str, work_dir: st
         table.write.mode("overwrite").parquet(f"{riders_dir}/v={batch_id}")
 
     stream = read_landing(spark, landing, TRIPS)
-    run_to_end(stream.writeStream.foreachBatch(upsert), f"{work_dir}/checkpoints/rider_aggregates")
+    run_batches(spark, stream, upsert, f"{work_dir}/checkpoints/rider_aggregates")
     return _latest_version(spark, riders_dir)
 
 
@@ -86,7 +86,7 @@ def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours
         write_batch(rows.where(~late), ontime_dir, batch_id)
 
     stream = read_landing(spark, landing, TRIPS)
-    run_to_end(stream.writeStream.foreachBatch(split), f"{work_dir}/checkpoints/city_hour_trips")
+    run_batches(spark, stream, split, f"{work_dir}/checkpoints/city_hour_trips")
     place = ["city", "window_start"]
     versions = (read_batches(spark, ontime_dir, TRIPS).withColumn("city", clean_city("city")).withColumn("window_start", F.date_trunc("hour", "pickup_time"))
                 .groupBy(*place, "trip_id").agg(F.max(F.struct("loaded_at", "fare"))["fare"].alias("fare")))
@@ -135,6 +135,6 @@ def idle_rider_alerts(spark: SparkSession, landing: str, work_dir: str, days: in
         write_batch(spells, alerts_dir, batch_id)
 
     stream = read_landing(spark, landing, TRIPS)
-    run_to_end(stream.writeStream.foreachBatch(step), f"{work_dir}/checkpoints/idle_alerts")
+    run_batches(spark, stream, step, f"{work_dir}/checkpoints/idle_alerts")
     all_trips = current_trips(read_batches(spark, _versions(work_dir), TRIPS).drop("batch"))
     return idle_spells(all_trips, days)

@@ -59,6 +59,15 @@ def test_sessions_out_of_order_count_once(spark, tmp_path):
     assert spark.read.parquet(f"{work}/session_quarantine").count() == 1
 
 
+def test_small_batches_leave_few_files(spark, tmp_path):
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+    rows = [{"session_id": i, "session_time": "2025-01-01 10:00:00", "converted": 0, "city": f"city {i}", "loaded_at": START + dt.timedelta(hours=i)} for i in range(200)]
+    _land(spark, SESSIONS, landing, 0, rows)
+    assert streams.session_conversion_stream(spark, landing + "/*", work).count() == 200
+    for table in ("sessions_seen", "session_counts"):
+        assert len(spark.read.parquet(f"{work}/{table}").inputFiles()) == 1
+
+
 def test_corrected_trip_counts_in_both_hours_and_late_rows_are_set_aside(spark, tmp_path):
     landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
     trip = _trip(1, 7, 0, 0) | {"city": "norvale "}
