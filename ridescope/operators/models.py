@@ -133,13 +133,18 @@ def cross_validate(ds: DataFrame, lambdas=(0.001, 0.01, 0.1, 1.0), folds: int =
 
 
 def fit_segments(ds: DataFrame, k: int = 4, seeds=(1, 2, 3, 4, 5), features=SEGMENT_FEATURES) -> PipelineModel:
-    """K-means on standardised features; the best of several seeded runs (lowest within-segment SS)."""
+    """K-means on standardised features; the best of several seeded runs (lowest within-segment SS).
+
+    Every round returns a result from each partition, so the rows are read from a table, in partitions that fit
+    their size. A run ends when no centre moves by more than sums of doubles differ with the order of their rows.
+    """
     best, best_cost = None, None
+    ds = cut_lineage(ds.select(*features))
     prep = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_raw", handleInvalid="keep"),
                             StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)]).fit(ds)
     scaled = prep.transform(ds).select("_x").persist()
     for s in seeds:
-        km = KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=s, maxIter=300, tol=0.0).fit(scaled)
+        km = KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=s, maxIter=300, tol=1e-10).fit(scaled)
         cost = km.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best, best_cost = km, cost

@@ -194,7 +194,8 @@ def segment_profiles(spark: SparkSession, data_dir: str, k: int = 4) -> DataFram
 def segment_stability(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Moves between segments from the 60-day to the 30-day cutoff under one model fitted at 60, with PSI."""
     t = Tables(spark, data_dir)
-    multi = multi_cutoff_datasets(t.riders, t.trips, (30, 60)).where(F.col("has_history") == 1).persist()
+    multi = multi_cutoff_datasets(t.riders, t.trips, (30, 60)).where(F.col("has_history") == 1)
+    multi = cut_lineage(multi)
     at60 = multi.where(F.col("offset_days") == 60)
     at30 = multi.where(F.col("offset_days") == 30)
     model = md.fit_segments(at60, k)

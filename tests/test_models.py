@@ -82,3 +82,14 @@ def test_class_weights_balance(spark, data_root):
     w = class_weighted_training_set(spark, f"{data_root}/sf0.01").toPandas()
     totals = w.groupby("churn").weight.sum()
     assert totals.iloc[0] == pytest.approx(len(w) / 2) and totals.iloc[1] == pytest.approx(len(w) / 2)
+
+
+def test_rounds_of_segment_fits_run_in_few_tasks(spark):
+    rows = spark.range(400).select(*[F.pmod(F.xxhash64("id", F.lit(f)), F.lit(1000)).cast("double").alias(f) for f in md.SEGMENT_FEATURES]).repartition(64)
+    spark.sparkContext.setJobGroup("segments", "segments")
+    md.fit_segments(rows, seeds=(1,))
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup("segments") for i in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(tasks) > 10 and sum(n >= 64 for n in tasks) <= 2
