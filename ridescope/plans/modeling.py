@@ -29,6 +29,11 @@ def _history(t: Tables) -> DataFrame:
     return churn_frame(t).where(F.col("has_history") == 1)
 
 
+def _training_rows(t: Tables) -> DataFrame:
+    """Riders with history as a table: each round of a fit returns a result from every partition, and a table has few."""
+    return cut_lineage(_history(t))
+
+
 def train_logistic(spark: SparkSession, data_dir: str, reg: float = 0.01) -> tuple[PipelineModel, DataFrame]:
     t = Tables(spark, data_dir)
     train = _history(t).persist()
@@ -170,7 +175,7 @@ SELECT * FROM k WHERE rank <= (SELECT CAST(ceil(count(*) * 15 / 100.0) AS BIGINT
 
 
 def rider_segments_frame(t: Tables, k: int = 4) -> tuple[PipelineModel, DataFrame]:
-    ds = _history(t)
+    ds = _training_rows(t)
     model = md.fit_segments(ds, k)
     model.write().overwrite().save(md.model_path(t.spark, SEGMENT_MODEL, t.data_dir))
     return model, md.assign_segments(model, ds)
