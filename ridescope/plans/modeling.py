@@ -36,7 +36,7 @@ def _training_rows(t: Tables) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str, reg: float = 0.01) -> tuple[PipelineModel, DataFrame]:
     t = Tables(spark, data_dir)
-    train = _history(t).persist()
+    train = _training_rows(t).persist()
     model = md.fit_logistic(train, md.FEATURES, reg)
     model.write().overwrite().save(md.model_path(spark, LOGISTIC_MODEL, data_dir))
     train_auc = md.auc(md.churn_score(model, train), "churn_score", "churn")
