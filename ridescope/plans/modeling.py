@@ -89,7 +89,7 @@ def random_forest_churn_model(spark: SparkSession, data_dir: str, trees: int = 1
 
 def churn_model_cross_validation(spark: SparkSession, data_dir: str, lambdas=(0.001, 0.01, 0.1, 1.0)) -> DataFrame:
     """Five-fold cross-validated AUC of the logistic model per regularisation strength, folds by rider."""
-    ds = _history(Tables(spark, data_dir)).persist()
+    ds = _training_rows(Tables(spark, data_dir)).persist()
     rows = md.cross_validate(ds, lambdas)
     ds.unpersist()
     return spark.createDataFrame(rows, "lambda double, mean_auc double, std_auc double, best int")
