@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope.functions.exprs import digamma_int, digamma_value
-from ridescope.session import checkpoint_dir
+from ridescope.session import checkpoint_dir, cut_lineage
 
 
 def target_correlation(df: DataFrame, features, target: str) -> DataFrame:
@@ -121,7 +121,8 @@ def mutual_information(counts: DataFrame, k: int = 3, buckets: int = 64) -> Data
 
     points = counts.groupBy("feature", "x").agg(F.sum("cnt").alias("n_x"))
     fracs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = points.groupBy("feature").agg(F.percentile_approx("x", fracs, 10000).alias("_bounds"))
+    # Approximate borders depend on the order in which partial results arrive, so all steps read the same ones from a table.
+    bounds = cut_lineage(points.groupBy("feature").agg(F.percentile_approx("x", fracs, 10000).alias("_bounds")))
 
     # Dense position of every distinct value within its class.
     dc = counts.join(F.broadcast(bounds), "feature").withColumn("_bucket", _bucket(F.col("x"), F.col("_bounds")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridescope.operators.relevance import (mutual_information, mutual_information_brute, target_correlation,
                                            value_counts_long)
@@ -72,3 +73,9 @@ def test_correlation_pairwise_complete(spark):
     assert rows["a"].r == pytest.approx(0.327327, abs=1e-6)
     assert rows["a"].n_pairs == 3
     assert rows["c"].r is None
+
+
+def test_range_borders_are_computed_once(spark):
+    rows = spark.range(200).select((F.col("id") % 2).alias("label"), F.sqrt("id").alias("f"))
+    ranked = mutual_information(value_counts_long(rows, ["f"], "label"), buckets=4)
+    assert "percentile_approx" not in ranked._jdf.queryExecution().toString()
