@@ -1,7 +1,8 @@
 """Named streaming and ingest jobs over landing folders.
 
 The stream jobs read a landing folder of Parquet files (as the trip and session services drop
-them) and keep checkpoints and state under a work folder; both are arguments.
+them) and keep checkpoints and state under a work folder; both are arguments. Where a delivery
+lands as several files, `files_per_batch` keeps it in one batch.
 """
 
 from __future__ import annotations
@@ -39,34 +40,34 @@ FROM promotions
 UNION ALL SELECT 'external_factors', count(*), 7, 0 FROM external_factors"""
 
 
-def current_trip_table(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def current_trip_table(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The trips table kept at one current row per trip as batches land (all trip columns)."""
-    cur = trips.maintain_current_trips(spark, landing, work_dir)
+    cur = trips.maintain_current_trips(spark, landing, work_dir, files_per_batch=files_per_batch)
     return cur.select(*TRIP_COLUMNS_SHOWN, *[c for c in cur.columns if c not in TRIP_COLUMNS_SHOWN])
 
 
-def incremental_rider_table(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def incremental_rider_table(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per-rider trip aggregates kept current day by day as trips and corrections land."""
-    return trips.incremental_rider_aggregates(spark, landing, work_dir)
+    return trips.incremental_rider_aggregates(spark, landing, work_dir, files_per_batch=files_per_batch)
 
 
-def city_hour_trip_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def city_hour_trip_stream(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming trips and revenue per city and pickup hour, rows landing over 72 h late set aside."""
-    return trips.city_hour_trips(spark, landing, work_dir)
+    return trips.city_hour_trips(spark, landing, work_dir, files_per_batch=files_per_batch)
 
 
-def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming daily sessions and conversions per city, deduplicated, unparseable times quarantined."""
-    return sessions.session_conversion_stream(spark, landing, work_dir)
+    return sessions.session_conversion_stream(spark, landing, work_dir, files_per_batch=files_per_batch)
 
 
-def idle_alert_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def idle_alert_stream(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stateful idle-rider alerts; returns the spells over everything landed."""
-    return trips.idle_rider_alerts(spark, landing, work_dir)
+    return trips.idle_rider_alerts(spark, landing, work_dir, files_per_batch=files_per_batch)
 
 
-def churn_scoring_stream(spark: SparkSession, data_dir: str, landing: str, work_dir: str) -> DataFrame:
+def churn_scoring_stream(spark: SparkSession, data_dir: str, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Score arriving churn feature rows with the saved logistic model (trained from ``data_dir`` if absent)."""
     model = load_logistic(spark, data_dir)
     schema = spark.read.parquet(landing).schema
-    return scoring.score_stream(spark, model, landing, schema, work_dir)
+    return scoring.score_stream(spark, model, landing, schema, work_dir, files_per_batch)

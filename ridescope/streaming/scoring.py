@@ -16,7 +16,7 @@ from ridescope.streaming.common import read_batches, read_landing, run_batches,
 
 
 def score_stream(spark: SparkSession, model: PipelineModel, landing: str, schema: T.StructType,
-                 work_dir: str) -> DataFrame:
+                 work_dir: str, files_per_batch: int = 1) -> DataFrame:
     scores_dir = f"{work_dir}/stream_scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -24,7 +24,7 @@ def score_stream(spark: SparkSession, model: PipelineModel, landing: str, schema
         write_batch(churn_score(model, batch).select("user_id", "churn_score", "has_history", seq.alias("seq")),
                     scores_dir, batch_id)
 
-    run_batches(spark, read_landing(spark, landing, schema), score, f"{work_dir}/checkpoints/scores")
+    run_batches(spark, read_landing(spark, landing, schema, files_per_batch), score, f"{work_dir}/checkpoints/scores")
     w = Window.partitionBy("user_id").orderBy(F.desc("batch"), F.desc("seq"))
     return (read_batches(spark, scores_dir).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("user_id", "churn_score", "has_history"))

@@ -19,7 +19,7 @@ from ridescope.streaming.common import committed_versions, read_batches, read_la
 SEEN = T.StructType([f for f in SESSIONS if f.name in ("session_id", "session_time", "city", "converted", "loaded_at")])
 
 
-def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream to the end of the landed files and return the (city, day) table."""
     seen_dir, quarantine_dir, counts_dir = (f"{work_dir}/{name}" for name in ("sessions_seen", "session_quarantine", "session_counts"))
 
@@ -36,7 +36,7 @@ def session_conversion_stream(spark: SparkSession, landing: str, work_dir: str)
                   .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted") == 1).alias("conversions")))
         write_batch(counts, counts_dir, batch_id)
 
-    run_batches(spark, read_landing(spark, landing, SESSIONS), step, f"{work_dir}/checkpoints/session_conversion")
+    run_batches(spark, read_landing(spark, landing, SESSIONS, files_per_batch), step, f"{work_dir}/checkpoints/session_conversion")
     return (read_batches(spark, counts_dir).groupBy("city", "day")
             .agg(F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions"))
             .withColumn("conversion_rate", F.col("conversions") / F.col("sessions")))

@@ -22,7 +22,7 @@ def _versions(work_dir: str) -> str:
     return f"{work_dir}/trip_versions"
 
 
-def maintain_current_trips(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def maintain_current_trips(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Merge arriving trip batches into one current row per trip; returns the current-trips table.
 
     Each micro-batch is reduced to its own latest version per trip and appended to the version
@@ -31,14 +31,14 @@ def maintain_current_trips(spark: SparkSession, landing: str, work_dir: str) ->
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(current_trips(batch), _versions(work_dir), batch_id)
 
-    stream = read_landing(spark, landing, TRIPS)
+    stream = read_landing(spark, landing, TRIPS, files_per_batch)
     run_batches(spark, stream, merge, f"{work_dir}/checkpoints/current_trips")
     current = current_trips(read_batches(spark, _versions(work_dir), TRIPS).drop("batch"))
     current.write.mode("overwrite").parquet(f"{work_dir}/current_trips")
     return spark.read.parquet(f"{work_dir}/current_trips")
 
 
-def incremental_rider_aggregates(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def incremental_rider_aggregates(spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep per-rider trip aggregates current as trip batches land; returns the rider table.
 
     For every batch, only riders touched by it are recomputed from their current trip versions;
@@ -59,7 +59,7 @@ def incremental_rider_aggregates(spark: SparkSession, landing: str, work_dir: st
         table = fresh if prev is None else prev.join(touched, "user_id", "left_anti").unionByName(fresh)
         table.write.mode("overwrite").parquet(f"{riders_dir}/v={batch_id}")
 
-    stream = read_landing(spark, landing, TRIPS)
+    stream = read_landing(spark, landing, TRIPS, files_per_batch)
     run_batches(spark, stream, upsert, f"{work_dir}/checkpoints/rider_aggregates")
     return _latest_version(spark, riders_dir)
 
@@ -70,7 +70,7 @@ def _latest_version(spark: SparkSession, path: str, before: int | None = None):
     return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
 
 
-def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours: int = 72) -> DataFrame:
+def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours: int = 72, files_per_batch: int = 1) -> DataFrame:
     """Trips and revenue per clean city and pickup hour, counting only rows that land on time.
 
     A row is late when it lands more than ``late_hours`` after pickup; late rows go to the
@@ -85,7 +85,7 @@ def city_hour_trips(spark: SparkSession, landing: str, work_dir: str, late_hours
         write_batch(rows.where(late), late_dir, batch_id)
         write_batch(rows.where(~late), ontime_dir, batch_id)
 
-    stream = read_landing(spark, landing, TRIPS)
+    stream = read_landing(spark, landing, TRIPS, files_per_batch)
     run_batches(spark, stream, split, f"{work_dir}/checkpoints/city_hour_trips")
     place = ["city", "window_start"]
     versions = (read_batches(spark, ontime_dir, TRIPS).withColumn("city", clean_city("city")).withColumn("window_start", F.date_trunc("hour", "pickup_time"))
@@ -115,7 +115,7 @@ def idle_spells(trips: DataFrame, days: int = 30) -> DataFrame:
             .where(F.col("alert_time") <= ref))
 
 
-def idle_rider_alerts(spark: SparkSession, landing: str, work_dir: str, days: int = 30) -> DataFrame:
+def idle_rider_alerts(spark: SparkSession, landing: str, work_dir: str, days: int = 30, files_per_batch: int = 1) -> DataFrame:
     """Stateful alerts when a rider passes ``days`` without a trip; each spell is alerted once.
 
     After every batch every rider whose time has run out by then is alerted, also riders without a
@@ -134,7 +134,7 @@ def idle_rider_alerts(spark: SparkSession, landing: str, work_dir: str, days: in
             spells = spells.join(seen, ["user_id", "idle_from"], "left_anti")
         write_batch(spells, alerts_dir, batch_id)
 
-    stream = read_landing(spark, landing, TRIPS)
+    stream = read_landing(spark, landing, TRIPS, files_per_batch)
     run_batches(spark, stream, step, f"{work_dir}/checkpoints/idle_alerts")
     all_trips = current_trips(read_batches(spark, _versions(work_dir), TRIPS).drop("batch"))
     return idle_spells(all_trips, days)
