@@ -57,9 +57,9 @@ def fingerprint(text: str | None, words: int = WORDS) -> np.ndarray:
     return (mix(found[source]) & np.uint64((1 << KEPT_BITS) - 1)).astype(np.uint8)
 
 
-def packed(values: np.ndarray) -> str:
-    """A fingerprint as hexadecimal text, two bins a byte."""
-    return (values[::2] << KEPT_BITS | values[1::2]).tobytes().hex()
+def packed(values: np.ndarray) -> bytes:
+    """A fingerprint with two bins a byte."""
+    return (values[::2] << KEPT_BITS | values[1::2]).tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -70,7 +70,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(max(0.0, ((a == b).mean() - chance) / (1 - chance)))
 
 
-_RESULT = ("n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+_RESULT = "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compare(text: str, own: np.ndarray, following: str, other: np.ndarray) -> tuple:
@@ -78,12 +78,12 @@ def _compare(text: str, own: np.ndarray, following: str, other: np.ndarray) -> t
     moved = len(text) // 3
     edited = text[:len(text) - moved] + following[:moved]
     changed = own if edited == text else fingerprint(edited)
-    return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), packed(own), packed(changed),
+    return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).digest(), packed(own), packed(changed),
             likeness(own, changed), likeness(own, other))
 
 
 def _columns(rows: list[tuple]) -> list[pa.Array]:
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
 
 
@@ -98,7 +98,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     follow each other in a fixed order.
 
     Rows are sorted by ranges of doc_id, so that neighbours meet in a task. The first row of each range
-    waits for the last text of the range before; there are as many of those as partitions.
+    waits for the last text of the range before; there are as many of those as partitions. Fingerprints
+    become hexadecimal text at the end, since that takes twice the space.
     """
     rows = only(docs, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
@@ -139,7 +140,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                 for text, following in zip(batch["text"].to_pylist(), batch["following"].to_pylist())]
         return dict(zip(names, [batch["doc_id"], *_columns(done)]))
 
-    return inner.where("edge is null").drop("range", "edge", "edge_text").unionByName(map_batches(waiting, finish, f"doc_id bigint, {_RESULT}"))
+    found = inner.where("edge is null").drop("range", "edge", "edge_text").unionByName(map_batches(waiting, finish, f"doc_id bigint, {_RESULT}"))
+    return found.withColumns({name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -251,6 +251,10 @@ def test_fingerprints_estimate_likeness(docs, texts):
     assert got[0].fingerprint == got[12].fingerprint
 
 
+def test_fingerprints_are_kept_in_half_a_byte_a_bin():
+    assert len(fingerprints.packed(fingerprints.fingerprint("one two three"))) == fingerprints.BINS // 2
+
+
 def test_language_scores_match_brute_force(docs, texts):
     got = {r.doc_id: r for r in language_model.language_scores(docs).collect()}
     corpus = [words_of(text) for text in [*texts, texts[1]]]
