@@ -18,6 +18,8 @@ from ridescope.session import cut_lineage
 BLOCK_BYTES = 4096
 #: What tells a row from the others: its doc_id, or that it has none, and a hash of its text.
 KEY = ["id_key", "no_id", "text_key"]
+#: Bits that mark texts by their hash, a power of two: 8 MB for every task, however many texts there are.
+MARKS = 1 << 26
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -39,6 +41,19 @@ def _named(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.join(names, columns).drop(*columns)
 
 
+def _marked(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows with a text_key among the candidates, and a few others that share a bit with one.
+
+    The bits go to the texts, so that no text is shuffled to find out whether it is wanted.
+    """
+    bit = F.col("text_key").bitwiseAND(F.lit(MARKS - 1))
+    marks = (candidates.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(bit) == F.col("bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of rows with identical texts, of which the row with the largest doc_id stays.
 
@@ -61,7 +76,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                   .where("n % blocks = 0").select(*KEY, (F.col("n") / F.col("blocks")).cast("bigint").alias("copies"), "blocks")))
     longest = candidates.agg(F.max("blocks")).first()[0] or 0
 
-    texts = rows.select(*KEY, "text").join(candidates.select(*KEY), KEY, "left_semi")
+    # Other texts that this lets through are named too, and left out when the names meet the candidates.
+    texts = _marked(rows.select(*KEY, "text"), candidates)
     named = _named(cut_lineage(_blocks(texts).select(*KEY, "place", "block")), ["block"])
     while longest > 1:
         pairs = named.groupBy(*KEY, F.floor(F.col("place") / 2).cast("int").alias("place")).agg(

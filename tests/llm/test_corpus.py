@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridescope.llm import conversations, exact_duplicates, fingerprints, language_model, near_duplicates, packing, repeated_passages
@@ -185,6 +186,20 @@ def test_packing_plan_uses_nothing_twice():
     assert ((lengths * repeats).sum(axis=1) == 64).all() and (used[1:] <= histogram[1:]).all() and len(counts) > 20
 
 
+def test_exact_duplicates_find_wanted_texts_without_shuffling_them(spark):
+    prepare(spark)
+    rows = spark.range(2000).select(F.col("id").alias("id_key"), F.xxhash64("id").alias("text_key"), F.repeat(F.lit("long "), 9).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_duplicates._marked(rows, rows.where("id_key % 10 = 0").select("text_key"))
+        kept = {r.id_key for r in found.collect()}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert kept >= set(range(0, 2000, 10)) and len(kept) < 210
+
+
 def test_secret_rules_and_masking(spark):
     """All credentials here are made up for the test."""
     prepare(spark)
