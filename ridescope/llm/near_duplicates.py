@@ -30,6 +30,8 @@ BANDS, ROWS = 40, 8
 RUNS = ((0, 4), (4, BANDS))
 #: Members of a large group that one text from another group is compared with at a time.
 TRIES = 8
+#: Another turn of such comparisons follows only if the last one gave a link for so many of those texts.
+WORTHWHILE = 10
 #: Buckets of up to this size have all their pairs looked at, at most half as many for each member.
 SMALL_BUCKET = 16
 #: Documents up to this number are sent to every task to find their texts, a few MB; more are joined by key.
@@ -160,7 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents with equal shingle sets are one node from the start. First, the members of every bucket
     (documents that agree on a band) are compared with one of the bucket's largest group, unless they belong to
     it already. Then small buckets have their other pairs from different groups compared. In large buckets, those
-    outside the largest group are compared with more of its members in turn, until that links nothing more. Among
+    outside the largest group are compared with more of its members in turn, while that links many of them. Among
     what is left there, every pair from different groups is then ruled out by its rarest shingles or compared.
     So the pairs grow with the number of documents, not with the square of a group.
 
@@ -212,9 +214,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         tries = [F.min_by("id", F.xxhash64("id", F.lit(TRIES * turn + i))) for i in range(TRIES)]
         chosen = wanted.groupBy("other_group").agg(F.array_distinct(F.array(*tries)).alias("others")).select("other_group", F.explode("others").alias("other"))
         found = _confirmed(pairs.union(apart.join(chosen, "other_group").select(*pair)).distinct(), docs, words, percent)
-        if found.isEmpty():
+        links, turn, waiting = links.union(found), turn + 1, apart.count()
+        if not waiting or WORTHWHILE * found.count() < waiting:
             break
-        links, turn = links.union(found), turn + 1
         groups, pairs = connected_components(links), pairs.limit(0)
         now = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
         then = groups.select(F.col("node").alias("other_group"), F.col("component").alias("new_group"))
@@ -223,11 +225,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         apart = cut_lineage(apart.drop("group").join(now, "id", "left").join(then, "other_group", "left")
                             .select("id", F.coalesce("group", "id").alias("group"), F.coalesce("new_group", "other_group").alias("other_group"))
                             .where("group <> other_group").distinct())
-    if not apart.isEmpty():
+    if waiting:
         left = apart.select("id", "group").union(members.join(apart.select("other_group").distinct(), "other_group").select("id", F.col("other_group").alias("group")))
-        found = _confirmed(_possible_pairs(left.distinct(), docs, words, percent), docs, words, percent)
-        if not found.isEmpty():
-            groups = connected_components(links.union(found))
+        links = links.union(_confirmed(_possible_pairs(left.distinct(), docs, words, percent), docs, words, percent))
+    groups = connected_components(links)
     named = cut_lineage(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", "lowest", F.coalesce("component", "id").alias("group")))
     joined = cut_lineage(named.join(named.groupBy("group").agg(F.min("lowest").alias("component_id")), "group").select("set_key", "component_id"))
     return (sketches.join(joined, "set_key", "left")
