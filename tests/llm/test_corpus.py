@@ -240,6 +240,37 @@ def test_secrets_behind_long_names_are_found(spark):
     assert secrets._spans(f"set {long}{values[400]} here", net) == [(4, 28 + len(long), 3)]
 
 
+@pytest.mark.parametrize("more", [{}, {"lesson_rows": 500}])
+def test_secrets_are_learned_from_all_texts(spark, more):
+    """Secrets made up for the test. One in thirty looks like a word, too few for the windows that the network starts from."""
+    prepare(spark)
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(9)) for _ in range(6000)]
+    texts = [f"{words[i]} {words[-i]} token: {words[i // 2] if i % 30 == 0 else ''.join(rng.choice('0123456789XYZ') for _ in range(20))} ends" for i in range(3000)]
+    net = secrets.learn(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), sample_rows=60, **more)
+    values = [secrets.snippet(f"{value} ends", 0, len(value)) for value in (text.split()[3] for text in texts)]
+    assert (net.probabilities(secrets.encode(values)) >= net.threshold).mean() >= secrets.RECALL - 0.001
+
+
+def test_windows_of_running_text_are_read_as_single_ones():
+    """Made-up texts with candidates at both ends, long ones, and none."""
+    texts = ["abcdef", "", "é x " + "k1" * 90 + "\n" + "Z" * 33, "to a@b.example, 12345", "9" * 23 + " \U0001F600 secret_name"]
+    codes, offsets = secrets.lay_out(texts)
+    starts, ends = secrets.runs_of_candidates(codes)
+    wanted = [(at + a, at + b) for text, at in zip(texts, offsets) for a, b in secrets.candidates(text)]
+    assert [*zip(starts, ends)] == wanted
+    owner, at, stops = secrets.windows(starts, ends)
+    assert len(set(owner)) == len(wanted) and all(stops[owner == i].max() == end for i, end in enumerate(ends))
+    of = np.searchsorted(offsets, at, side="right") - 1
+    single = secrets.encode([secrets.snippet(texts[i], a - offsets[i], ends[n] - offsets[i]) for i, a, n in zip(of, at, owner)])
+    found = secrets.snippets(codes, at, stops)
+    inside = [n for n, stop in enumerate(stops) if stop == ends[owner[n]] or stop - at[n] == secrets.WITHIN]
+    assert len(inside) == len(at) and (found == single).all()
+    random_net = np.random.default_rng(4)
+    net = secrets.CharacterNetwork(*(random_net.normal(size=shape) for shape in ((len(secrets._ALPHABET) + 2, 8), (40, 16), 16, 48, 1)))
+    assert np.allclose(net.text_logits(codes, at, stops), net.logits(single), atol=1e-4)
+
+
 def test_secret_threshold_keeps_the_stated_recall():
     """A tenth of the made-up secrets look like ordinary words."""
     rng = random.Random(7)
